@@ -334,3 +334,17 @@ WITH {_ALL_CTES}
 SELECT user_primaryid, {_FEATURE_LIST}, day AS access_date
 FROM feats WHERE user_type = 'predict' AND day = max_access
 """
+
+
+def backfill_sql(as_of_dates: list[str]) -> str:
+    """The modelling table for each run date, tagged with it."""
+    parts = []
+    for d in as_of_dates:
+        q = BUILD_TRAINING_SET.replace("DATE '2024-06-01'", f"DATE '{d}'")
+        parts.append(f"SELECT DATE '{d}' AS as_of, * FROM ({q})")
+    return "\nUNION ALL\n".join(parts)
+
+
+BACKFILL_TRAINING_SETS = backfill_sql(
+    ["2023-12-01", "2024-01-01", "2024-02-01", "2024-03-01", "2024-04-01", "2024-05-01", "2024-06-01"]
+)
