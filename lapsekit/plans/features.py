@@ -38,15 +38,26 @@ def popularity(clean: DataFrame, s: Settings) -> DataFrame:
     return events.daily_brand_popularity(clean, s.top_n, s.play_action)
 
 
-def flagged_events(inputs: Inputs, s: Settings) -> DataFrame:
-    """Clean events with the popular-brand flag of their own day."""
+def flagged_events(
+    inputs: Inputs, s: Settings, users: DataFrame | None = None, brand_days: DataFrame | None = None
+) -> DataFrame:
+    """Clean events with the popular-brand flag of their own day.
+
+    Popularity is always that of all valid users; ``brand_days`` supplies a
+    stored popularity table instead of recomputing it, and ``users`` limits
+    the events returned to those users (a semi-join, after popularity)."""
     clean = clean_events(inputs, s)
-    return events.flag_popular_plays(clean, popularity(clean, s))
+    pop = popularity(clean, s) if brand_days is None else brand_days
+    if users is not None:
+        clean = clean.join(users.select(USER), USER, "left_semi")
+    return events.flag_popular_plays(clean, pop)
 
 
-def daily_activity(inputs: Inputs, s: Settings) -> DataFrame:
-    """The (user, day) rollup over all valid users."""
-    return activity.user_day_rollup(flagged_events(inputs, s), s.play_action)
+def daily_activity(
+    inputs: Inputs, s: Settings, users: DataFrame | None = None, brand_days: DataFrame | None = None
+) -> DataFrame:
+    """The (user, day) rollup over all valid users (or only ``users``)."""
+    return activity.user_day_rollup(flagged_events(inputs, s, users, brand_days), s.play_action)
 
 
 def cohort(inputs: Inputs, s: Settings) -> DataFrame:
@@ -56,13 +67,17 @@ def cohort(inputs: Inputs, s: Settings) -> DataFrame:
     )
 
 
-def cohort_activity(inputs: Inputs, s: Settings, daily: DataFrame | None = None) -> DataFrame:
+def cohort_activity(
+    inputs: Inputs, s: Settings, daily: DataFrame | None = None, users: DataFrame | None = None
+) -> DataFrame:
     """Each cohort user's daily rows; a user without events keeps one row
     with a NULL day. The join shuffles by user, which is also the partitioning
     every later window needs."""
     daily = daily_activity(inputs, s) if daily is None else daily
-    users = cohort(inputs, s).select(USER, "date_first_login", "first_brand_ranking_indicator")
-    return users.join(daily, USER, "left")
+    members = cohort(inputs, s).select(USER, "date_first_login", "first_brand_ranking_indicator")
+    if users is not None:
+        members = members.join(users.select(USER), USER, "left_semi")
+    return members.join(daily, USER, "left")
 
 
 def sampled_days(inputs: Inputs, s: Settings, daily: DataFrame | None = None) -> DataFrame:
@@ -89,10 +104,13 @@ def fill_undefined(df: DataFrame, s: Settings) -> DataFrame:
     return df.withColumns(fills)
 
 
-def user_day_features_with_state(inputs: Inputs, s: Settings) -> tuple[DataFrame, DataFrame]:
-    """(feature rows with ``day`` and ``max_access``, the daily rollup)."""
-    daily = daily_activity(inputs, s)
-    rows = cohort_activity(inputs, s, daily)
+def user_day_features_with_state(
+    inputs: Inputs, s: Settings, users: DataFrame | None = None, brand_days: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """(feature rows with ``day`` and ``max_access``, the daily rollup),
+    optionally for ``users`` only."""
+    daily = daily_activity(inputs, s, users, brand_days)
+    rows = cohort_activity(inputs, s, daily, users)
     return fill_undefined(user_day_table(rows, s), s), daily
 
 
