@@ -76,7 +76,7 @@ class ModelSettings:
     alpha: float = 0.05
     n_quantiles: int = 100
     max_depth: int = 5
-    max_iter: int = 30
+    max_iter: int = 20
     step_size: float = 0.3
     max_bins: int = 64
     run_date: dt.date = AS_OF
