@@ -52,10 +52,13 @@ def job_dir(spark: SparkSession, job: str, *parts: object) -> str:
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` only when it is proven small.
 
-    Counts the rows (a cheap job on a dimension) and marks the frame for a
-    broadcast join only under ``max_rows``; larger frames join by shuffle and
-    are left to adaptive execution, which also splits skewed partitions.
+    The frame is checkpointed first, so it is computed once: the row count
+    and the join both read the stored copy. Under ``max_rows`` it is marked
+    for a broadcast join; larger frames join by shuffle, left to adaptive
+    execution, which also splits skewed partitions.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    ensure_checkpoint_dir(df.sparkSession)
+    stored = df.checkpoint()
+    if stored.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(stored)
+    return stored
