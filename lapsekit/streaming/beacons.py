@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lapsekit import schemas
 from lapsekit.functions import event_hour, id_kind, parse_day, valid_id
 from lapsekit.operators.events import item_categories, rank_daily_brands
+from lapsekit.session import broadcast_if_small
 
 USER = "user_primaryid"
 
@@ -104,8 +105,9 @@ def user_day_activity(clean: DataFrame, play_action: str = "play") -> DataFrame:
 
 
 def brand_day_plays(clean: DataFrame, thing_metadata: DataFrame, play_action: str = "play") -> DataFrame:
-    """Stream-static join to the catalogue (broadcast), then plays per (day, brand)."""
-    items = F.broadcast(item_categories(thing_metadata))
+    """Stream-static join to the catalogue, then plays per (day, brand). The
+    catalogue is broadcast once its row count is checked."""
+    items = broadcast_if_small(item_categories(thing_metadata))
     enriched = clean.join(items, "thing_id", "left")
     return enriched.groupBy("day", "brand").agg(F.count_if(F.col("action") == play_action).alias("plays"))
 
