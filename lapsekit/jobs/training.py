@@ -240,15 +240,21 @@ def score_users(spark: SparkSession, tables_dir: str, settings: ModelSettings =
     return _write_predictions(spark, scores, os.path.join(base, f"predictions/date={settings.run_date}"))
 
 
+def saved_model(spark: SparkSession, tables_dir: str, settings: ModelSettings = ModelSettings()) -> PipelineModel:
+    """The pipeline saved by an earlier training run on these tables and
+    settings; trained and saved now only if none was saved."""
+    path = os.path.join(model_dir(spark, tables_dir, "resampled", settings), "model")
+    try:
+        return PipelineModel.load(path)
+    except Exception:
+        _train(spark, tables_dir, "resampled", settings)
+        return PipelineModel.load(path)
+
+
 def score_with_saved_model(spark: SparkSession, tables_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """Scores the 'predict' rows with the pipeline saved by an earlier
     training run (trained now only if none was saved)."""
     base = model_dir(spark, tables_dir, "resampled", settings)
-    path = os.path.join(base, "model")
-    try:
-        model = PipelineModel.load(path)
-    except Exception:
-        _train(spark, tables_dir, "resampled", settings)
-        model = PipelineModel.load(path)
+    model = saved_model(spark, tables_dir, settings)
     scores = plan.score_users(model, _table(spark, tables_dir), settings)
     return _write_predictions(spark, scores, os.path.join(base, f"saved_model_predictions/date={settings.run_date}"))
