@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsekit.llm import bpe, simhash, topk
+from lapsekit.llm import bpe, language, quality, repeats, simhash, topk
 from lapsekit.sources.tables import table_path
 
 
@@ -33,3 +33,28 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_with_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and digests of every document's ids, and of the bytes decoded from them."""
     return bpe.encoding_digests(_table(spark, tables_dir, "documents"), bpe.Vocabulary(_tokenizer("byte_bpe_50k.tiktoken")))
+
+
+def _remainder(of: int):
+    """A document's fold: CRC-32 of its id as text, modulo ``of``."""
+    return F.crc32(F.col("doc_id").cast("string")) % of
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language, score and spans of every document; a quarter of the rows is held out from learning."""
+    docs = _table(spark, tables_dir, "documents")
+    profile = language.learn(docs.where(_remainder(4) != 2))
+    return language.identify(docs, profile).withColumn("held_out", _remainder(4) == 2)
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document; a fifth of the rows is held out from learning."""
+    docs = _table(spark, tables_dir, "documents")
+    labels = _table(spark, tables_dir, "labels").where(_remainder(5) != 0).select("doc_id", F.col("quality").alias("label"))
+    model = quality.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return quality.score_documents(docs, model).withColumn("held_out", _remainder(5) == 0)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur more than once."""
+    return repeats.repeat_digests(_table(spark, tables_dir, "documents"), length=400)
