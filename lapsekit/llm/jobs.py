@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsekit.llm import bpe, language, quality, repeats, simhash, topk
+from lapsekit.llm import bpe, decontaminate, language, quality, repeats, simhash, topk
 from lapsekit.sources.tables import table_path
 
 
@@ -58,3 +58,8 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the 400-byte strings that occur more than once."""
     return repeats.repeat_digests(_table(spark, tables_dir, "documents"), length=400)
+
+
+def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and how much of it was found."""
+    return decontaminate.contaminated(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
