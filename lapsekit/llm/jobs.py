@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsekit.llm import bpe, decontaminate, language, quality, repeats, simhash, topk
+from lapsekit.llm import bpe, decontaminate, language, licenses, quality, repeats, simhash, topk, warc
+from lapsekit.session import job_dir
 from lapsekit.sources.tables import table_path
 
 
@@ -63,3 +65,15 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and how much of it was found."""
     return decontaminate.contaminated(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every licence notice in every document."""
+    return licenses.scan(_table(spark, tables_dir, "documents"))
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes all pages to web archives in the shared work folder and returns what is read back from them."""
+    path = job_dir(spark, "archives", uuid.uuid4().hex)
+    warc.write_pages(_table(spark, tables_dir, "pages"), path)
+    return warc.page_records(warc.read_records(spark, path))
