@@ -87,7 +87,7 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def repeated_windows(
-    docs: DataFrame, length: int, id_col: str = "doc_id", text_col: str = "text", max_group: int = 1024, collection: int = 16_384
+    docs: DataFrame, length: int, id_col: str = "doc_id", text_col: str = "text", max_group: int = 256, collection: int = 16_384
 ) -> DataFrame:
     """Ranges of window starts that occur elsewhere: ``k`` (document key), ``first``, ``last`` (exclusive).
 
@@ -99,21 +99,31 @@ def repeated_windows(
     keyed = _keyed(docs, id_col, text_col)
 
     def cut(batches):
+        names = ["k", "first", "n", "lead", "block", "tile"]
+        rows = []
+
+        def flush():
+            columns = np.array(rows, np.int64).T
+            rows.clear()
+            return record(names, columns[0], *(c.astype(np.int32) for c in columns[1:4]), *columns[4:])
+
         for batch in batches:
-            rows = []
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for key, text in zip(batch.column(0), batch.column(1)):
+                key, text = key.as_py(), text.as_py()
                 for first, count, anchor in zip(*(x.tolist() for x in tiles(text, length))):
                     block = xxhash.xxh3_64_intdigest(text[anchor:anchor + length - length // 2 + 1])
-                    whole = xxhash.xxh3_128_intdigest(text[first:first + count - 1 + length])
-                    rows.append((key, first, count, anchor - first, block - SIGNED, (whole >> 64) - SIGNED, (whole & (2 * SIGNED - 1)) - SIGNED))
-            if rows:
-                cols = np.array(rows, np.int64).T
-                yield record(["k", "first", "n", "lead", "block", "t1", "t2"], cols[0], *(c.astype(np.int32) for c in cols[1:4]), *cols[4:])
-
-    occurrences = keyed.mapInArrow(cut, "k long, first int, n int, lead int, block long, t1 long, t2 long")
-    shared = occurrences.groupBy("block").count().where("count > 1").select("block")
+                    tile = xxhash.xxh3_64_intdigest(text[first:first + count - 1 + length], 1)
+                    rows.append((key, first, count, anchor - first, block - SIGNED, tile - SIGNED))
+                if len(rows) > 50_000:
+                    yield flush()
+        if rows:
+            yield flush()
+
+    # a tile is known by both hashes, 128 bits, together
+    occurrences = keyed.mapInArrow(cut, "k long, first int, n int, lead int, block long, tile long")
+    shared = stored(occurrences.groupBy("block").count().where("count > 1").select("block"))
     occurrences = stored(occurrences.join(shared, "block"))
-    distinct = stored(occurrences.groupBy("block", "t1", "t2", "n", "lead").agg(
+    distinct = stored(occurrences.groupBy("block", "tile", "n", "lead").agg(
         F.count("*").alias("copies"), F.min("k").alias("k"), F.min_by("first", "k").alias("first")
     ))
     sizes = distinct.groupBy("block").agg(F.count("*").alias("group"))
@@ -121,24 +131,24 @@ def repeated_windows(
     # a tile with copies is repeated throughout; it is compared for the sake of the others
     partners = distinct.where("copies > 1").join(sizes.where("group > 1"), "block")
     wanted = compared.union(partners).groupBy("k").agg(
-        F.collect_list(F.struct("block", "t1", "t2", "n", "lead", "copies", "first", "group")).alias("tiles")
+        F.collect_list(F.struct("block", "tile", "n", "lead", "copies", "first", "group")).alias("found")
     )
-    part = F.expr(f"substring(text, tile.first + 1, tile.n - 1 + {length})")
-    texts = stored(keyed.join(wanted, "k").select("text", F.explode("tiles").alias("tile")).select("tile.*", part.alias("text")))
+    part = F.expr(f"substring(text, f.first + 1, f.n - 1 + {length})")
+    texts = stored(keyed.join(wanted, "k").select("text", F.explode("found").alias("f")).select("f.*", part.alias("text")))
 
     buckets = -(-texts.count() // collection) or 1
 
     def sort_columns(frame):
-        frame = frame.drop_duplicates(["t1", "t2"])
+        frame = frame.drop_duplicates(["block", "tile"])
         lead, half = frame["lead"].to_numpy(), length // 2
         found = repeated_starts(list(frame["text"]), lead, frame["n"].to_numpy(), length)
         rows = [
-            (t1, t2, a, b) for t1, t2, n, skip, copies, flags in zip(frame["t1"], frame["t2"], frame["n"], lead, frame["copies"], found)
+            (block, tile, a, b) for block, tile, n, skip, copies, flags in zip(frame["block"], frame["tile"], frame["n"], lead, frame["copies"], found)
             if copies == 1 for a, b in _ranges(flags[half - 1 - skip:half - 1 - skip + n])
         ]
-        return pd.DataFrame(rows, columns=["t1", "t2", "a", "b"])
+        return pd.DataFrame(rows, columns=["block", "tile", "a", "b"])
 
-    ranges = "t1 long, t2 long, a int, b int"
+    ranges = "block long, tile long, a int, b int"
     small = texts.where(F.col("group") <= max_group).groupBy(F.pmod("block", F.lit(buckets))).applyInPandas(sort_columns, ranges)
 
     def cut_windows(batches):
@@ -147,15 +157,15 @@ def repeated_windows(
                 whole = [xxhash.xxh3_128_digest(row["text"][i:i + length]) for i in range(row["n"])]
                 w = np.frombuffer(b"".join(whole), np.int64).reshape(-1, 2)
                 one = np.ones(len(w), np.int64)
-                yield record(["t1", "t2", "a", "copies", "w1", "w2"], one * row["t1"], one * row["t2"], np.arange(len(w), dtype=np.int32), one * row["copies"], w[:, 0], w[:, 1])
+                yield record(["block", "tile", "a", "copies", "w1", "w2"], one * row["block"], one * row["tile"], np.arange(len(w), dtype=np.int32), one * row["copies"], w[:, 0], w[:, 1])
 
-    large = texts.where(F.col("group") > max_group).dropDuplicates(["t1", "t2"]).select("t1", "t2", "n", "copies", "text")
-    windows = large.mapInArrow(cut_windows, "t1 long, t2 long, a int, copies long, w1 long, w2 long")
+    large = texts.where(F.col("group") > max_group).dropDuplicates(["block", "tile"]).select("block", "tile", "n", "copies", "text")
+    windows = large.mapInArrow(cut_windows, "block long, tile long, a int, copies long, w1 long, w2 long")
     often = windows.groupBy("w1", "w2").agg(F.sum("copies").alias("total")).where("total > 1").select("w1", "w2")
-    single = windows.where("copies = 1").join(often, ["w1", "w2"]).select("t1", "t2", "a", (F.col("a") + 1).alias("b"))
+    single = windows.where("copies = 1").join(often, ["w1", "w2"]).select("block", "tile", "a", (F.col("a") + 1).alias("b"))
 
-    partly = occurrences.join(small.union(single), ["t1", "t2"]).select("k", (F.col("first") + F.col("a")).alias("first"), (F.col("first") + F.col("b")).alias("last"))
-    copied = occurrences.join(distinct.where("copies > 1").select("t1", "t2"), ["t1", "t2"])
+    partly = occurrences.join(small.union(single), ["block", "tile"]).select("k", (F.col("first") + F.col("a")).alias("first"), (F.col("first") + F.col("b")).alias("last"))
+    copied = occurrences.join(distinct.where("copies > 1").select("block", "tile"), ["block", "tile"])
     return copied.select("k", "first", (F.col("first") + F.col("n")).alias("last")).union(partly)
 
 
