@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsekit.llm import bpe, decontaminate, language, licenses, quality, repeats, simhash, topk, warc
+from lapsekit.llm import bpe, decontaminate, language, licenses, quality, repeats, simhash, token_files, topk, warc
 from lapsekit.session import job_dir
 from lapsekit.sources.tables import table_path
 
@@ -77,3 +77,10 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = job_dir(spark, "archives", uuid.uuid4().hex)
     warc.write_pages(_table(spark, tables_dir, "pages"), path)
     return warc.page_records(warc.read_records(spark, path))
+
+
+def compressed_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes every document's token ids to compressed files in the shared work folder; returns what is read back."""
+    path = job_dir(spark, "tokens", uuid.uuid4().hex)
+    token_files.write_tokens(_table(spark, tables_dir, "documents"), path, _tokenizer("byte_bpe_50k.json"))
+    return token_files.read_tokens(spark, path)
