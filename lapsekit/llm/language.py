@@ -129,7 +129,7 @@ def label(text: str | None, profile: Profile, switch_cost: float = 12.0) -> tupl
     scores = profile.word_scores(points, starts, ends, scripts)
     path = viterbi(scores, switch_cost)
     letters = np.bincount(path, weights=ends - starts, minlength=len(profile.langs))
-    known = profile.scripts[scripts, path] & (scores[np.arange(len(path)), path] != 0)
+    known = profile.scripts[scripts, path]
     main = int(letters.argmax())
     cuts = np.flatnonzero(np.diff(path, prepend=-1))
     spans = [(int(a), int(b) - 1, profile.langs[path[a]]) for a, b in zip(cuts, [*cuts[1:], len(path)])]
