@@ -27,7 +27,6 @@ class Settings:
     top_n: int = 20
     first_top_n: int = 10
     n_days: int = 200
-    max_train_users: int | None = None
     default_hour: float = 12.0
     trend_centre: float = 0.5
 
@@ -76,7 +75,7 @@ class ModelSettings:
     alpha: float = 0.05
     n_quantiles: int = 100
     max_depth: int = 5
-    max_iter: int = 20
+    max_iter: int = 100
     step_size: float = 0.3
     max_bins: int = 64
     run_date: dt.date = AS_OF

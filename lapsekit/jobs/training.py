@@ -18,7 +18,7 @@ from lapsekit.ml.features import (
 from lapsekit.ml.normality import shapiro_wilk
 from lapsekit.ml.pipeline import AdaptiveNormalizer
 from lapsekit.plans import training as plan
-from lapsekit.session import job_dir
+from lapsekit.session import job_dir, path_exists
 from lapsekit.sources.files import read_csv, read_parquet_columns, write_csv, write_parquet_gzip
 from lapsekit.sources.tables import read_feature_rows, table_path
 
@@ -244,11 +244,9 @@ def saved_model(spark: SparkSession, tables_dir: str, settings: ModelSettings =
     """The pipeline saved by an earlier training run on these tables and
     settings; trained and saved now only if none was saved."""
     path = os.path.join(model_dir(spark, tables_dir, "resampled", settings), "model")
-    try:
-        return PipelineModel.load(path)
-    except Exception:
+    if not path_exists(spark, path):
         _train(spark, tables_dir, "resampled", settings)
-        return PipelineModel.load(path)
+    return PipelineModel.load(path)
 
 
 def score_with_saved_model(spark: SparkSession, tables_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:

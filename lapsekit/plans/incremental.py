@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from lapsekit.config import Settings
 from lapsekit.operators import events
 from lapsekit.plans import features as plan
+from lapsekit.session import path_exists
 from lapsekit.sources import Inputs
 
 USER = "user_primaryid"
@@ -71,10 +72,9 @@ class UserLogTable:
         self.progress_path = os.path.join(path, "progress")
 
     def completed(self) -> set[str]:
-        try:
-            return {r["run_day"] for r in self.spark.read.parquet(self.progress_path).collect()}
-        except Exception:
+        if not path_exists(self.spark, self.progress_path):
             return set()
+        return {r["run_day"] for r in self.spark.read.parquet(self.progress_path).collect()}
 
     def mark(self, run_day: dt.date) -> None:
         done = self.spark.createDataFrame([(run_day.isoformat(),)], "run_day string")

@@ -49,6 +49,12 @@ def job_dir(spark: SparkSession, job: str, *parts: object) -> str:
     return os.path.join(work_root(spark), job, fingerprint(*parts))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, in whichever store it names. Storage errors are raised."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` only when it is proven small.
 

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lapsekit import schemas
 from lapsekit.functions import event_hour, id_kind, parse_day, valid_id
 from lapsekit.operators.events import item_categories, rank_daily_brands
-from lapsekit.session import broadcast_if_small
+from lapsekit.session import broadcast_if_small, path_exists
 
 USER = "user_primaryid"
 
@@ -86,10 +86,9 @@ def publish_updates(aggregated: DataFrame, log_dir: str, checkpoint_dir: str) ->
 def latest_versions(spark: SparkSession, log_dir: str, key: list[str], schema_of: DataFrame) -> DataFrame:
     """The newest row of each key in a change log."""
     cols = [c for c in schema_of.columns]
-    try:
-        log = spark.read.parquet(log_dir)
-    except Exception:
+    if not path_exists(spark, log_dir):
         return spark.createDataFrame([], schema_of.schema)
+    log = spark.read.parquet(log_dir)
     values = [c for c in cols if c not in key]
     latest = log.groupBy(*key).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
     return latest.select(*key, *[F.col(f"v.{c}").alias(c) for c in values])

@@ -16,6 +16,21 @@ def test_load_reload_and_partial_days(spark, sf0001, tmp_path):
     assert_same_rows(rows_of_spark(everything), want)
 
 
+def test_changed_source_replaces_and_empties_days(spark, tmp_path):
+    from lapsekit import schemas
+    from lapsekit.sources.landing import load_partitions, read_landed
+
+    def beacon(*days):  # rows made up for the test
+        return spark.createDataFrame([{"user_primaryid": str(i), "datepartition": d} for i, d in enumerate(days)], schemas.BEACON)
+
+    table = str(tmp_path / "changing")
+    load_partitions(spark, beacon("2024-01-01", "2024-01-02"), table)
+    load_partitions(spark, beacon("2024-01-01", "2024-01-01", "2024-01-03"), table)
+    assert sorted(r.datepartition for r in read_landed(spark, table).collect()) == ["2024-01-01", "2024-01-01", "2024-01-03"]
+    load_partitions(spark, beacon("2024-01-01"), table, days=["2024-01-01", "2024-01-03"])
+    assert [r.datepartition for r in read_landed(spark, table).collect()] == ["2024-01-01"]
+
+
 def test_partition_validity(spark):
     from lapsekit.sources.landing import partition_is_valid
 
