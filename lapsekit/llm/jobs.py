@@ -53,7 +53,7 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document; a fifth of the rows is held out from learning."""
     docs = _table(spark, tables_dir, "documents")
     labels = _table(spark, tables_dir, "labels").where(_remainder(5) != 0).select("doc_id", F.col("quality").alias("label"))
-    model = quality.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = quality.train(docs, labels)
     return quality.score_documents(docs, model).withColumn("held_out", _remainder(5) == 0)
 
 

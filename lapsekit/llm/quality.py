@@ -106,16 +106,21 @@ def fit(texts: list[bytes], labels: np.ndarray, dim: int = 16, epochs: int = 15,
     return model
 
 
-def train(labelled: DataFrame, text_col: str = "text", label_col: str = "label", max_rows: int = 2000, max_chars: int = 50_000) -> Model:
-    """Fits on at most ``max_rows`` rows with a 0/1 label, those of the smallest text hash.
-
-    Texts over ``max_chars`` are not sampled, which bounds the driver's memory;
-    scoring has no such bound.
+def train(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "label",
+    max_rows: int = 2000, max_chars: int = 50_000,
+) -> Model:
+    """Fits on at most ``max_rows`` documents with a 0/1 label, those of the smallest id hash.
+
+    They are picked from the labels alone, so that only their texts move.
+    Texts over ``max_chars`` are left out of the sample, which bounds the
+    driver's memory; scoring has no such bound.
     """
-    rows = labelled.where(F.col(label_col).isin(0, 1) & (F.length(text_col) <= max_chars))
-    rows = rows.select(F.col(text_col).cast("binary").alias("text"), F.col(label_col).cast("int").alias("label"))
-    picked = rows.orderBy(F.xxhash64("text"), "label").limit(max_rows).toPandas()
-    return fit([bytes(t) for t in picked["text"]], picked["label"].to_numpy(np.int64))
+    usable = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+    picked = F.broadcast(usable.orderBy(F.xxhash64("id"), "id").limit(max_rows))
+    rows = id_and_bytes(docs.where(F.length(text_col) <= max_chars), id_col, text_col).join(picked, "id").toPandas()
+    rows = rows.sort_values(["id", "label"])
+    return fit([bytes(t) for t in rows["text"]], rows["label"].to_numpy(np.int64))
 
 
 def score_documents(
