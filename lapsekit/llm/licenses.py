@@ -43,7 +43,7 @@ def bands_needed(containment: float, miss: float = 0.001) -> int:
 
 
 class Scanner:
-    """The templates' shingles, window widths and smallest value per band."""
+    """The templates' shingles and window widths, and the shingle with the smallest value per band."""
 
     def __init__(self, templates: list[tuple[str, str]], containment: float):
         self.containment = containment
@@ -52,7 +52,11 @@ class Scanner:
         self.widths = [1 << max(len(s) - 1, 0).bit_length() for s in self.sets]
         rng = np.random.default_rng(7)
         self.factors = rng.integers(1, 1 << 31, bands_needed(containment), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-        self.least = [[self._band(s, f).min(initial=0xFFFFFFFF) for s in self.sets] for f in self.factors]
+        self.least: dict[int, list[tuple[np.uint32, int]]] = {}
+        for factor in self.factors:
+            for k, s in enumerate(self.sets):
+                self.least.setdefault(int(s[self._band(s, factor).argmin()]), []).append((factor, k))
+        self.marks = np.array(sorted(self.least), np.uint32)
 
     @staticmethod
     def _band(hashes: np.ndarray, factor: np.uint32) -> np.ndarray:
@@ -64,19 +68,15 @@ class Scanner:
         hashes = shingles(word_hashes(text)[0])
         if not len(hashes):
             return []
+        # a window has a template's smallest value only if it holds the very shingle
+        marked = np.flatnonzero(self.marks[np.searchsorted(self.marks[:-1], hashes)] == hashes)
         near = set()
-        for factor, least in zip(self.factors, self.least):
-            low, width = self._band(hashes, factor), 1
-            while True:
-                step = max(width // 8, 1)
-                for k, wanted in enumerate(least):
-                    if self.widths[k] == width:
-                        near.update((k, int(at) * step) for at in np.flatnonzero(low[::step] == wanted))
-                if width >= max(self.widths):
-                    break
-                # windows that run over the text's end are cut off there
-                low = np.minimum(low, np.append(low[width:], np.full(min(width, len(low)), 0xFFFFFFFF, np.uint32))[:len(low)])
-                width *= 2
+        for place, mark in zip(marked.tolist(), hashes[marked].tolist()):
+            for factor, k in self.least[mark]:
+                width, step = self.widths[k], max(self.widths[k] // 8, 1)
+                for at in range(max(-(-(place - width + 1) // step), 0) * step, place + 1, step):
+                    if (k, at) not in near and self._band(hashes[at:at + width], factor).min() == self._band(np.uint32([mark]), factor)[0]:
+                        near.add((k, at))
         found = []
         for k, at in near:
             first = max(at - self.widths[k] // 2, 0)
