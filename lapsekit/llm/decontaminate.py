@@ -49,14 +49,34 @@ class Vocabulary:
         return np.where(self.words[at] == hashes, at, len(self.words))
 
 
+def passage_words(texts: list[bytes | None], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, int]:
+    """Numbers and passages of the vocabulary's words in some texts, and how many passages there are."""
+    hashes, starts, _ = word_hashes(b" ".join(t or b"" for t in texts))
+    sizes = np.diff(np.searchsorted(starts, np.cumsum([0, *(len(t or b"") + 1 for t in texts)])))
+    parts = -(-sizes // PASSAGE)
+    # moves each text's first word to the start of a passage of its own
+    shift = (np.cumsum(parts) - parts) * PASSAGE - (np.cumsum(sizes) - sizes)
+    passages = (np.arange(len(hashes)) + np.repeat(shift, sizes)) // PASSAGE
+    numbers = vocabulary.numbers(hashes)
+    known = numbers < len(vocabulary)
+    return numbers[known], passages[known], int(parts.sum())
+
+
 def _summed(docs: DataFrame, shape: tuple[int, ...], add) -> np.ndarray:
-    """Adds up ``add(total, text)`` over all texts: in each task, then in groups of tasks, then here."""
+    """Adds up ``add(total, texts)`` over all texts: in each task, then in groups of tasks, then here."""
 
     def partial(batches):
         total = np.zeros(shape)
         for batch in batches:
+            texts, held = [], 0
             for text in batch.column(0).to_pylist():
-                add(total, text)
+                texts.append(text)
+                held += len(text or b"")
+                if held > 1 << 18:
+                    add(total, texts)
+                    texts, held = [], 0
+            if texts:
+                add(total, texts)
         yield record(["total"], [total.tobytes()])
 
     def merge(frame):
@@ -67,6 +87,12 @@ def _summed(docs: DataFrame, shape: tuple[int, ...], add) -> np.ndarray:
     return sum((np.frombuffer(r.total).reshape(shape) for r in rows), np.zeros(shape))
 
 
+def _sums_by(keys: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys, which are in order, and the sum of each one's columns."""
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[first], np.add.reduceat(columns, first, axis=1)
+
+
 def latent_space(docs: DataFrame, vocabulary: Vocabulary, rank: int, seed: int = 0) -> np.ndarray:
     """Maps a word's number to its coordinates, inverse document frequency included.
 
@@ -77,35 +103,36 @@ def latent_space(docs: DataFrame, vocabulary: Vocabulary, rank: int, seed: int =
     """
     size = len(vocabulary)
 
-    def frequency(total, text):
-        numbers = vocabulary.numbers(word_hashes(text)[0])
-        pairs = np.unique(np.arange(len(numbers)) // PASSAGE * (size + 1) + numbers)
-        total += np.bincount(pairs % (size + 1), minlength=size + 1)
-        total[size] += -(-len(numbers) // PASSAGE) - (pairs % (size + 1) == size).sum()
+    def frequency(total, texts):
+        numbers, passages, count = passage_words(texts, vocabulary)
+        pairs = np.sort(passages * size + numbers)
+        total[:size] += np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] % size, minlength=size)
+        total[size] += count
 
     found = _summed(docs, (size + 1,), frequency)
     weight = np.log((found[size] + 1) / (found[:size] + 1)) + 1e-3
     draw = np.random.default_rng(seed).standard_normal((size, rank))
-    start = np.vstack([draw * weight[:, None], np.zeros(rank)])
+    start = np.ascontiguousarray((draw * weight[:, None]).T, np.float32)
 
-    def multiply(total, text):
-        numbers = vocabulary.numbers(word_hashes(text)[0])
+    def multiply(total, texts):
+        numbers, passages, count = passage_words(texts, vocabulary)
         if not len(numbers):
             return
-        passages = np.add.reduceat(start[numbers], np.arange(0, len(numbers), PASSAGE), axis=0)
+        places = np.zeros((rank, count), np.float32)
+        at, sums = _sums_by(passages, start.take(numbers, axis=1))
+        places[:, at] = sums
         order = np.argsort(numbers, kind="stable")
-        ordered = numbers[order]
-        first = np.flatnonzero(np.diff(ordered, prepend=-1))
-        total[ordered[first]] += np.add.reduceat(passages[order // PASSAGE], first, axis=0)
+        at, sums = _sums_by(numbers[order], places.take(passages[order], axis=1))
+        total[:, at] += sums
 
-    product = _summed(docs, (size + 1, rank), multiply)[:size] * weight[:, None]
+    product = _summed(docs, (rank, size), multiply).T * weight[:, None]
     core = draw.T @ product
     values, turn = np.linalg.eigh((core + core.T) / 2)
     some = values > 1e-9 * max(values.max(initial=0), 1e-30)
     basis, singular, _ = np.linalg.svd(product @ (turn[:, some] / np.sqrt(values[some])), full_matrices=False)
     kept = singular > 1e-4 * singular.max(initial=0)
     space = basis[:, kept] / singular[kept] * weight[:, None]
-    return np.vstack([space, np.zeros((1, space.shape[1]))]).astype(np.float32)
+    return np.ascontiguousarray(np.vstack([space, np.zeros((1, space.shape[1]))]), np.float32)
 
 
 class Matcher:
@@ -114,6 +141,7 @@ class Matcher:
     def __init__(self, items: list[tuple], vocabulary: Vocabulary, space: np.ndarray, cosine: float, overlap: float):
         self.vocabulary, self.space, self.cosine, self.overlap = vocabulary, space, cosine, overlap
         self.items = [(key, words.tolist(), answer.tolist()) for key, words, answer in items]
+        self.numbers = [vocabulary.numbers(words) for _, words, _ in items]
         self.widths: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         widths = np.array([1 << max(3, round(np.log2(len(words)))) for _, words, _ in items])
         for width in np.unique(widths):
@@ -139,17 +167,24 @@ class Matcher:
                 continue
             if sums is None:
                 sums = np.zeros((-(-n // step) + 1, self.space.shape[1]), np.float32)
-                np.cumsum(np.add.reduceat(self.space[numbers], np.arange(0, n, step), axis=0), axis=0, out=sums[1:])
+                steps = self.space.take(np.pad(numbers, (0, -n % step), constant_values=len(self.vocabulary)), axis=0)
+                np.cumsum(steps.reshape(-1, step, steps.shape[1]).sum(axis=1), axis=0, out=sums[1:])
             passages = sums[-(-end // step)] - sums[begin // step]
             near = passages @ places >= self.cosine * np.linalg.norm(passages, axis=1)[:, None]
             for row, column in zip(*np.nonzero(near)):
-                words = hashes.tolist() if words is None else words
                 number = int(at[column])
                 _, item, answer = self.items[number]
-                first = max(int(begin[row]) - len(item) // 2, 0)
-                passage = words[first:int(end[row]) + len(item) // 2]
+                first, last = max(int(begin[row]) - len(item) // 2, 0), int(end[row]) + len(item) // 2
+                wanted = max(self.overlap, found.get(number, (0,))[0] + 1e-9)
+                # no more words can be in order than are there at all
+                there = np.zeros(len(self.vocabulary) + 1, bool)
+                there[numbers[first:last]] = True
+                if np.count_nonzero(there[self.numbers[number]]) < wanted * len(item):
+                    continue
+                words = hashes.tolist() if words is None else words
+                passage = words[first:last]
                 share = common_words(item, passage) / len(item)
-                if share >= max(self.overlap, found.get(number, (0,))[0] + 1e-9) and common_words(answer, passage) >= 0.5 * len(answer):
+                if share >= wanted and common_words(answer, passage) >= 0.5 * len(answer):
                     found[number] = share, first
         return found
 
