@@ -158,7 +158,7 @@ def knn_join(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
 
 
 def approx_knn_join(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    """Approximate k nearest-neighbour distances (k-means cells, 3 probes)."""
+    """Approximate k nearest-neighbour distances (k-means cells)."""
     rows = _usable(spark, tables_dir).select(*FEATURES, LABEL)
     pts = neighbors.weighted_points(rows, FEATURES, LABEL)
     return _with_distances(rows, neighbors.approx_knn(pts, pts, FEATURES, k, LABEL))
