@@ -39,27 +39,52 @@ class Vocabulary:
 
     def __init__(self, words: np.ndarray):
         self.words = np.unique(words)
+        # the number of a word by its last bits, and which of these places several words share
+        bits = len(self.words).bit_length() + 4
+        self.mask = np.uint32((1 << bits) - 1)
+        self.table = np.zeros(1 << bits, np.int32)
+        self.table[self.words & self.mask] = np.arange(len(self.words))
+        self.shared = np.bincount(self.words & self.mask, minlength=1 << bits) > 1
 
     def __len__(self) -> int:
         return len(self.words)
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(self.words, hashes)
-        at[at == len(self.words)] = 0
-        return np.where(self.words[at] == hashes, at, len(self.words))
+        place = hashes & self.mask
+        at = self.table.take(place)
+        again = np.flatnonzero(self.shared.take(place))
+        at[again] = np.minimum(np.searchsorted(self.words, hashes[again]), len(self.words) - 1)
+        return np.where(self.words.take(at) == hashes, at, len(self.words))
 
 
-def passage_words(texts: list[bytes | None], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, int]:
-    """Numbers and passages of the vocabulary's words in some texts, and how many passages there are."""
+def joined_words(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The word hashes of all texts in a row, and how many each text has."""
     hashes, starts, _ = word_hashes(b" ".join(t or b"" for t in texts))
-    sizes = np.diff(np.searchsorted(starts, np.cumsum([0, *(len(t or b"") + 1 for t in texts)])))
+    return hashes, np.diff(np.searchsorted(starts, np.cumsum([0, *(len(t or b"") + 1 for t in texts)])))
+
+
+def text_groups(texts: list[bytes | None], size: int):
+    """Runs of neighbouring texts with their first number, each of about ``size`` bytes or one longer text."""
+    begin = held = 0
+    for end, text in enumerate(texts, 1):
+        held += len(text or b"")
+        if held > size or end == len(texts):
+            yield begin, texts[begin:end]
+            begin, held = end, 0
+
+
+def passage_words(texts: list[bytes | None], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, int]:
+    """Numbers and places of the vocabulary's words in some texts, and how many passages there are.
+
+    Passage i has the places from ``i * PASSAGE`` on."""
+    hashes, sizes = joined_words(texts)
     parts = -(-sizes // PASSAGE)
     # moves each text's first word to the start of a passage of its own
     shift = (np.cumsum(parts) - parts) * PASSAGE - (np.cumsum(sizes) - sizes)
-    passages = (np.arange(len(hashes)) + np.repeat(shift, sizes)) // PASSAGE
+    places = np.arange(len(hashes)) + np.repeat(shift, sizes)
     numbers = vocabulary.numbers(hashes)
     known = numbers < len(vocabulary)
-    return numbers[known], passages[known], int(parts.sum())
+    return numbers[known], places[known], int(parts.sum())
 
 
 def _summed(docs: DataFrame, shape: tuple[int, ...], add) -> np.ndarray:
@@ -68,14 +93,7 @@ def _summed(docs: DataFrame, shape: tuple[int, ...], add) -> np.ndarray:
     def partial(batches):
         total = np.zeros(shape)
         for batch in batches:
-            texts, held = [], 0
-            for text in batch.column(0).to_pylist():
-                texts.append(text)
-                held += len(text or b"")
-                if held > 1 << 18:
-                    add(total, texts)
-                    texts, held = [], 0
-            if texts:
+            for _, texts in text_groups(batch.column(0).to_pylist(), 1 << 18):
                 add(total, texts)
         yield record(["total"], [total.tobytes()])
 
@@ -87,10 +105,16 @@ def _summed(docs: DataFrame, shape: tuple[int, ...], add) -> np.ndarray:
     return sum((np.frombuffer(r.total).reshape(shape) for r in rows), np.zeros(shape))
 
 
-def _sums_by(keys: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different keys, which are in order, and the sum of each one's columns."""
-    first = np.flatnonzero(np.diff(keys, prepend=-1))
-    return keys[first], np.add.reduceat(columns, first, axis=1)
+def _running_sums(rows: np.ndarray, block: int = 16) -> np.ndarray:
+    """Row i holds the sum of the first i rows; summed within blocks first, many blocks at a time."""
+    count, width = rows.shape
+    sums = np.zeros((-(-(count + 1) // block), block, width), rows.dtype)
+    flat = sums.reshape(-1, width)
+    flat[1:count + 1] = rows
+    for i in range(1, block):
+        sums[:, i] += sums[:, i - 1]
+    sums[1:] += np.cumsum(sums[:-1, -1], axis=0)[:, None]
+    return flat
 
 
 def latent_space(docs: DataFrame, vocabulary: Vocabulary, rank: int, seed: int = 0) -> np.ndarray:
@@ -104,26 +128,30 @@ def latent_space(docs: DataFrame, vocabulary: Vocabulary, rank: int, seed: int =
     size = len(vocabulary)
 
     def frequency(total, texts):
-        numbers, passages, count = passage_words(texts, vocabulary)
-        pairs = np.sort(passages * size + numbers)
+        numbers, places, count = passage_words(texts, vocabulary)
+        pairs = np.sort(places // PASSAGE * size + numbers)
         total[:size] += np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] % size, minlength=size)
         total[size] += count
 
     found = _summed(docs, (size + 1,), frequency)
     weight = np.log((found[size] + 1) / (found[:size] + 1)) + 1e-3
     draw = np.random.default_rng(seed).standard_normal((size, rank))
-    start = np.ascontiguousarray((draw * weight[:, None]).T, np.float32)
+    start = np.vstack([draw * weight[:, None], np.zeros((1, rank))]).astype(np.float32)
 
     def multiply(total, texts):
-        numbers, passages, count = passage_words(texts, vocabulary)
+        numbers, places, count = passage_words(texts, vocabulary)
         if not len(numbers):
             return
-        places = np.zeros((rank, count), np.float32)
-        at, sums = _sums_by(passages, start.take(numbers, axis=1))
-        places[:, at] = sums
+        grid = np.full(count * PASSAGE, size)
+        grid[places] = numbers
+        passages = np.zeros((count, rank), np.float32)
+        for offset in range(PASSAGE):
+            passages += start.take(grid[offset::PASSAGE], axis=0)
         order = np.argsort(numbers, kind="stable")
-        at, sums = _sums_by(numbers[order], places.take(passages[order], axis=1))
-        total[:, at] += sums
+        numbers = numbers[order]
+        first = np.flatnonzero(np.diff(numbers, prepend=-1))
+        columns = np.ascontiguousarray(passages.T).take(places[order] // PASSAGE, axis=1)
+        total[:, numbers[first]] += np.add.reduceat(columns, first, axis=1)
 
     product = _summed(docs, (rank, size), multiply).T * weight[:, None]
     core = draw.T @ product
@@ -136,56 +164,81 @@ def latent_space(docs: DataFrame, vocabulary: Vocabulary, rank: int, seed: int =
 
 
 class Matcher:
-    """Finds the items of one slice of the benchmark in a text."""
+    """Finds the items of one slice of the benchmark in texts, many texts at a time."""
 
     def __init__(self, items: list[tuple], vocabulary: Vocabulary, space: np.ndarray, cosine: float, overlap: float):
         self.vocabulary, self.space, self.cosine, self.overlap = vocabulary, space, cosine, overlap
         self.items = [(key, words.tolist(), answer.tolist()) for key, words, answer in items]
         self.numbers = [vocabulary.numbers(words) for _, words, _ in items]
+        self.lengths = np.array([len(words) for words in self.numbers])
+        self.holds = np.zeros((len(items), len(vocabulary) + 1), bool)
+        for row, words in zip(self.holds, self.numbers):
+            row[words] = True
         self.widths: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        widths = np.array([1 << max(3, round(np.log2(len(words)))) for _, words, _ in items])
+        widths = np.array([1 << max(3, round(np.log2(n))) for n in self.lengths])
         for width in np.unique(widths):
             at = np.flatnonzero(widths == width)
-            places = np.array([space[vocabulary.numbers(items[i][1])].sum(axis=0) for i in at])
+            places = np.array([space[self.numbers[i]].sum(axis=0) for i in at])
             self.widths[int(width)] = at, (places / np.maximum(np.linalg.norm(places, axis=1), 1e-9)[:, None]).T
 
-    def find(self, text: bytes | None) -> dict[int, tuple[float, int]]:
-        """Item number -> (share of its words found in order, first word of the passage)."""
-        hashes = word_hashes(text)[0]
-        numbers = self.vocabulary.numbers(hashes)
-        n, found, words, sums = len(numbers), {}, None, None
+    def _candidates(self, width: int, numbers: np.ndarray, inside: np.ndarray, sums: np.ndarray, step: int,
+                    starts: np.ndarray, sizes: np.ndarray):
+        """Text, item and word range of every passage of ``width`` words that is near an item and has enough of its words."""
+        at, places = self.widths[width]
+        quarter = width // 4
+        counts = -(-np.minimum(np.maximum(sizes - width, 0) + quarter, sizes) // quarter)
+        text = np.repeat(np.arange(len(sizes)), counts)
+        begin = starts[text] + (np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)) * quarter
+        end = np.minimum(begin + width, starts[text] + sizes[text])
+        # a match needs a good part of the passage's words
+        keep = inside[end] - inside[begin] >= 0.55 * self.overlap * np.minimum(width, sizes[text])
+        text, begin, end = text[keep], begin[keep], end[keep]
+        passages = sums.take(-(-end // step), axis=0)
+        passages -= sums.take(begin // step, axis=0)
+        limit = self.cosine * np.sqrt(np.einsum("ij,ij->i", passages, passages))
+        row, column = np.divmod(np.flatnonzero(passages @ places >= limit[:, None]), len(at))
+        text, item, begin, end = text[row], at[column], begin[row], end[row]
+        reach = self.lengths[item] // 2
+        first = np.maximum(begin - reach, starts[text])
+        last = np.minimum(end + reach, starts[text] + sizes[text])
+        # no more words can be in order than are there at all
+        there = np.zeros(len(item), np.int64)
+        for offset in range(int((last - first).max(initial=0))):
+            place = first + offset
+            there += self.holds[item, numbers.take(place, mode="clip")] & (place < last)
+        keep = there >= self.overlap * self.lengths[item]
+        return zip(text[keep].tolist(), item[keep].tolist(), first[keep].tolist(), last[keep].tolist())
+
+    def find(self, texts: list[bytes | None]) -> dict[tuple[int, int], tuple[float, int]]:
+        """(Text, item) numbers -> (share of the item's words found in order, first word of the passage)."""
+        found: dict[tuple[int, int], tuple[float, int]] = {}
+        hashes, sizes = joined_words(texts)
         step = min(self.widths) // 4
+        # every text begins at a multiple of the step, behind words that count for nothing
+        room = -(-sizes // step) * step
+        starts = np.cumsum(room) - room
+        places = np.arange(len(hashes)) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+        numbers = np.full(int(room.sum()), len(self.vocabulary))
+        numbers[places] = self.vocabulary.numbers(hashes)
+        words = np.zeros(len(numbers), np.uint32)
+        words[places] = hashes
         inside = np.r_[0, np.cumsum(numbers < len(self.vocabulary))]
-        for width, (at, places) in self.widths.items():
-            begin = np.arange(0, max(n - width, 0) + width // 4, width // 4)
-            begin = begin[begin < n]
-            end = np.minimum(begin + width, n)
-            # a match needs a good part of the passage's words
-            keep = inside[end] - inside[begin] >= 0.55 * self.overlap * min(width, n)
-            begin, end = begin[keep], end[keep]
-            if not len(begin):
-                continue
-            if sums is None:
-                sums = np.zeros((-(-n // step) + 1, self.space.shape[1]), np.float32)
-                steps = self.space.take(np.pad(numbers, (0, -n % step), constant_values=len(self.vocabulary)), axis=0)
-                np.cumsum(steps.reshape(-1, step, steps.shape[1]).sum(axis=1), axis=0, out=sums[1:])
-            passages = sums[-(-end // step)] - sums[begin // step]
-            near = passages @ places >= self.cosine * np.linalg.norm(passages, axis=1)[:, None]
-            for row, column in zip(*np.nonzero(near)):
-                number = int(at[column])
+        steps = self.space.take(numbers[::step], axis=0)
+        for offset in range(1, step):
+            steps += self.space.take(numbers[offset::step], axis=0)
+        sums = _running_sums(steps)
+        for width in self.widths:
+            for text, number, first, last in self._candidates(width, numbers, inside, sums, step, starts, sizes):
                 _, item, answer = self.items[number]
-                first, last = max(int(begin[row]) - len(item) // 2, 0), int(end[row]) + len(item) // 2
-                wanted = max(self.overlap, found.get(number, (0,))[0] + 1e-9)
-                # no more words can be in order than are there at all
-                there = np.zeros(len(self.vocabulary) + 1, bool)
-                there[numbers[first:last]] = True
-                if np.count_nonzero(there[self.numbers[number]]) < wanted * len(item):
+                wanted = max(self.overlap, found.get((text, number), (0,))[0] + 1e-9)
+                present = np.zeros(len(self.vocabulary) + 1, bool)
+                present[numbers[first:last]] = True
+                if np.count_nonzero(present[self.numbers[number]]) < wanted * len(item):
                     continue
-                words = hashes.tolist() if words is None else words
-                passage = words[first:last]
+                passage = words[first:last].tolist()
                 share = common_words(item, passage) / len(item)
                 if share >= wanted and common_words(answer, passage) >= 0.5 * len(answer):
-                    found[number] = share, first
+                    found[text, number] = share, first - int(starts[text])
         return found
 
 
@@ -225,7 +278,11 @@ def contaminated(
 
         def search(batches, matcher=matcher):
             for batch in batches:
-                hits = [(i, *hit, matcher.items[k][0]) for i, text in enumerate(batch.column(1).to_pylist()) for k, hit in matcher.find(text).items()]
+                hits = [
+                    (begin + i, *hit, matcher.items[k][0])
+                    for begin, texts in text_groups(batch.column(1).to_pylist(), 1 << 17)
+                    for (i, k), hit in matcher.find(texts).items()
+                ]
                 if hits:
                     at, shares, firsts, keys = zip(*hits)
                     yield record(out.names, batch.column(0).take(pa.array(at)), shares, np.array(firsts, np.int32), keys)

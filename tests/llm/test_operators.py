@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from lapsekit.llm import bpe, decontaminate, language, licenses, quality, repeats, simhash, token_files, topk, warc
+from lapsekit.llm.words import word_hashes
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars int, fp string, k string, score double"
 
@@ -141,6 +142,18 @@ def test_benchmark_items_are_found_in_paraphrase(spark, odd):
     assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(5)}
 
 
+def test_benchmark_search_does_not_depend_on_neighbouring_texts():
+    items = [word_hashes(prose(i, n).encode())[0] for i, n in enumerate([6, 12, 30, 70])]
+    vocabulary = decontaminate.Vocabulary(np.concatenate(items))
+    space = np.vstack([np.random.default_rng(1).standard_normal((len(vocabulary), 16)), np.zeros((1, 16))]).astype(np.float32)
+    matcher = decontaminate.Matcher([(i, w, w[-3:]) for i, w in enumerate(items)], vocabulary, space, 0.45, 0.7)
+    texts = [prose(0, 6), None, prose(1, 12) + " " + prose(9, 300), "", prose(8, 90) + " " + prose(2, 30), prose(3, 70), "x", prose(7, 5)]
+    texts = [t and t.encode() for t in texts]
+    alone = {(i, item): hit for i, text in enumerate(texts) for (_, item), hit in matcher.find([text]).items()}
+    assert matcher.find(texts) == alone
+    assert {(0, 0), (2, 1), (4, 2), (5, 3)} <= alone.keys()
+
+
 def test_license_notices(spark, odd):
     notice = "Released under the MIT License."
     docs = table(spark, [prose(1) + "\n" + notice, prose(2), notice, None, "", "Licensed under the Apache License, Version 2.0."])
