@@ -1,10 +1,14 @@
-"""Public licence notices and grants that documents are scanned for, by SPDX identifier."""
+"""Public licence notices and grants that documents are scanned for, by SPDX identifier.
+
+SPDX lists none for a bare reservation of rights, so that has a ``LicenseRef`` of its own.
+"""
 
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("MIT", "Released under the MIT License."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),

@@ -5,6 +5,7 @@ smallest value of a band over a window equals a template's with a probability
 of their similarity, and enough bands are taken that a window over a notice
 misses its template once in a thousand at most. What is retrieved is then
 checked: the shingles around the window must contain most of the template's.
+Templates under five words are looked for word for word.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from lapsekit.llm.frames import id_and_bytes, record, schema
 from lapsekit.llm.license_texts import TEMPLATES
-from lapsekit.llm.words import word_hashes
+from lapsekit.llm.words import run_starts, word_hashes
 
 SHINGLE = 5
 
@@ -47,8 +48,10 @@ class Scanner:
 
     def __init__(self, templates: list[tuple[str, str]], containment: float):
         self.containment = containment
-        self.names = [name for name, _ in templates]
-        self.sets = [np.unique(shingles(word_hashes(text.encode())[0])) for _, text in templates]
+        hashed = [(name, word_hashes(text.encode())[0]) for name, text in templates]
+        self.short = [(name, words) for name, words in hashed if 0 < len(words) < SHINGLE]
+        self.names = [name for name, words in hashed if len(words) >= SHINGLE]
+        self.sets = [np.unique(shingles(words)) for _, words in hashed if len(words) >= SHINGLE]
         self.widths = [1 << max(len(s) - 1, 0).bit_length() for s in self.sets]
         rng = np.random.default_rng(7)
         self.factors = rng.integers(1, 1 << 31, bands_needed(containment), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -65,11 +68,11 @@ class Scanner:
 
     def find(self, text: bytes | None) -> list[tuple[str, float, int, int]]:
         """(licence, containment, first word, last word) of every notice, best first where notices overlap."""
-        hashes = shingles(word_hashes(text)[0])
-        if not len(hashes):
-            return []
+        words = word_hashes(text)[0]
+        found = [(1.0, 1, name, at, at + len(run) - 1) for name, run in self.short for at in run_starts(words, run).tolist()]
+        hashes = shingles(words)
         # a window has a template's smallest value only if it holds the very shingle
-        marked = np.flatnonzero(self.marks[np.searchsorted(self.marks[:-1], hashes)] == hashes)
+        marked = np.flatnonzero(self.marks[np.searchsorted(self.marks[:-1], hashes)] == hashes) if len(self.marks) else np.zeros(0, int)
         near = set()
         for place, mark in zip(marked.tolist(), hashes[marked].tolist()):
             for factor, k in self.least[mark]:
@@ -77,7 +80,6 @@ class Scanner:
                 for at in range(max(-(-(place - width + 1) // step), 0) * step, place + 1, step):
                     if (k, at) not in near and self._band(hashes[at:at + width], factor).min() == self._band(np.uint32([mark]), factor)[0]:
                         near.add((k, at))
-        found = []
         for k, at in near:
             first = max(at - self.widths[k] // 2, 0)
             hit = np.flatnonzero(np.isin(hashes[first:at + self.widths[k] * 3 // 2 + 1], self.sets[k]))
@@ -97,9 +99,9 @@ def scan(
     """One row per notice found: ``doc_id``, ``license``, ``containment``, ``first_word`` and ``last_word``.
 
     Documents without a notice, null and empty texts give no row; repeated
-    rows give their notices each. Templates need five words or more.
+    rows give their notices each.
     """
-    scanner = Scanner([(n, t) for n, t in templates if len(word_hashes(t.encode())[0]) >= SHINGLE], containment)
+    scanner = Scanner(templates, containment)
     source = id_and_bytes(docs, id_col, text_col)
     out = schema(source.schema["id"].dataType, id_col, "license string, containment double, first_word int, last_word int")
 

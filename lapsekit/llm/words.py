@@ -24,3 +24,11 @@ def word_hashes(text: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     sums ^= sums >> np.uint32(15)
     sums *= np.uint32(0x2C1B3C6D)
     return sums ^ (sums >> np.uint32(12)), starts - 1, ends - 1
+
+
+def run_starts(words: np.ndarray, run: np.ndarray) -> np.ndarray:
+    """Where the words of ``run``, one at least, stand in ``words`` one after the other."""
+    at = np.flatnonzero(words[:max(len(words) - len(run) + 1, 0)] == run[0])
+    for i in range(1, len(run)):
+        at = at[words[at + i] == run[i]]
+    return at

@@ -161,6 +161,15 @@ def test_license_notices(spark, odd):
     assert licenses.scan(odd).count() == 0
 
 
+def test_short_license_notices():
+    scanner = licenses.Scanner(licenses.TEMPLATES, 0.8)
+    reserved = "LicenseRef-All-Rights-Reserved"
+    assert scanner.find(b"All rights reserved.") == [(reserved, 1.0, 0, 2)]
+    text = prose(1, 20) + "\nAll Rights Reserved\nReleased under the MIT License.\n" + prose(2, 20) + "\nall rights reserved"
+    assert scanner.find(text.encode()) == [(reserved, 1.0, 20, 22), ("MIT", 1.0, 23, 27), (reserved, 1.0, 48, 50)]
+    assert scanner.find(b"all rights are reserved") == []
+
+
 def test_archives_round_trip(spark, tmp_path):
     trap = "WARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
     pages = [(1, "u", "x" * 1200), (2, "u", "x" * 1200), (3, None, trap * 3), (4, "a\nb", None), (5, "u", "é"), (6, "u", "é")]
