@@ -43,6 +43,18 @@ def bands_needed(containment: float, miss: float = 0.001) -> int:
     return math.ceil(math.log(miss) / math.log(1 - shared / (3 - shared)))
 
 
+def shortest_cover(places: list[int], values: list[int]) -> tuple[int, int]:
+    """First and last place of the shortest stretch with all different values, so that one notice doesn't take in the next."""
+    different, latest, best = len(set(values)), {}, (places[0], places[-1])
+    for place, value in zip(places, values):
+        latest.pop(value, None)
+        latest[value] = place
+        begin = next(iter(latest.values()))
+        if len(latest) == different and place - begin < best[1] - best[0]:
+            best = begin, place
+    return best
+
+
 class Scanner:
     """The templates' shingles and window widths, and the shingle with the smallest value per band."""
 
@@ -85,9 +97,10 @@ class Scanner:
             hit = np.flatnonzero(np.isin(hashes[first:at + self.widths[k] * 3 // 2 + 1], self.sets[k]))
             share = len(np.unique(hashes[first + hit])) / len(self.sets[k])
             if share >= self.containment:
-                found.append((share, len(self.sets[k]), self.names[k], first + int(hit[0]), first + int(hit[-1]) + SHINGLE - 1))
+                begin, end = shortest_cover((first + hit).tolist(), hashes[first + hit].tolist())
+                found.append((share, len(self.sets[k]), self.names[k], begin, end + SHINGLE - 1))
         kept = []
-        for share, _, name, a, b in sorted(found, key=lambda x: (-x[0], -x[1], x[2:])):
+        for share, _, name, a, b in sorted(found, key=lambda x: (-x[0], -x[1], x[4] - x[3], x[2:])):
             if all(b < c or a > d for _, _, c, d in kept):
                 kept.append((name, share, a, b))
         return sorted(kept, key=lambda x: x[2])

@@ -170,6 +170,22 @@ def test_short_license_notices():
     assert scanner.find(b"all rights are reserved") == []
 
 
+@pytest.mark.parametrize("subject", ["This program", "This library", "Lapse Tools"])
+def test_gnu_headers_are_told_apart(subject):
+    header = """{} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as
+        published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."""
+    kinds = {
+        "GPL-2.0": ("General", "2"), "GPL-3.0": ("General", "3"), "LGPL-2.0": ("Library General", "2"),
+        "LGPL-2.1": ("Lesser General", "2.1"), "LGPL-3.0": ("Lesser General", "3"), "AGPL-3.0": ("Affero General", "3"),
+    }
+    scanner = licenses.Scanner(licenses.TEMPLATES, 0.8)
+    for name, (kind, version) in kinds.items():
+        text = prose(1, 90) + "\n" + header.format(subject, kind, version) + "\n" + prose(2, 90)
+        assert [hit[0] for hit in scanner.find(text.encode())] == [name]
+    both = [header.format(subject, *kinds[name]) for name in ("GPL-2.0", "AGPL-3.0")]
+    assert [hit[0] for hit in scanner.find("\n".join(both).encode())] == ["GPL-2.0", "AGPL-3.0"]
+
+
 def test_archives_round_trip(spark, tmp_path):
     trap = "WARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
     pages = [(1, "u", "x" * 1200), (2, "u", "x" * 1200), (3, None, trap * 3), (4, "a\nb", None), (5, "u", "é"), (6, "u", "é")]
