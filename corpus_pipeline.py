@@ -15,22 +15,28 @@ from lapsekit.session import job_dir
 from lapsekit.sources.tables import table_path
 
 
-def _only(docs, ids, how):
-    """Rows of ``docs`` whose id is (left_semi) or isn't (left_anti) in ``ids``; a null id equals a null id."""
-    wanted = ids.select(F.col("doc_id").alias("_wanted")).distinct()
-    return docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_wanted")), how)
+def _keyed(docs):
+    """``docs`` with ``_row``, equal only for rows with the same id and text; sorts by id, rows without one last."""
+    return docs.withColumn("_row", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.md5(F.col("text").cast("binary")).alias("text")))
+
+
+def _only(keyed, rows, how):
+    """Rows of ``keyed`` whose key is (left_semi) or isn't (left_anti) in ``rows``."""
+    return keyed.join(rows.select("_row").distinct(), "_row", how)
 
 
 def keep_known_languages(spark, docs, sf_dir):
     """Drops documents without a letter and those mostly outside the languages that ``docs`` is labelled with."""
-    found = language.identify(docs, language.learn(docs))
-    return _only(docs, found.where((F.col("lang_pred") == "und") | (F.col("score") < 0.5)), "left_anti")
+    keyed = _keyed(docs)
+    found = language.identify(keyed, language.learn(docs), id_col="_row")
+    return _only(keyed, found.where((F.col("lang_pred") == "und") | (F.col("score") < 0.5)), "left_anti").drop("_row")
 
 
 def keep_one_of_near_duplicates(spark, docs, sf_dir):
     """Keeps the document with the smallest id of each group; of repeated rows, one. Rows without an id go if their group has one."""
-    groups = simhash.near_duplicates(docs, words=3, max_bits=3)
-    return _only(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))), "left_semi").dropDuplicates(["doc_id"])
+    keyed = _keyed(docs)
+    groups = simhash.near_duplicates(keyed, id_col="_row", words=3, max_bits=3)
+    return _only(keyed, groups.where(F.col("_row") == F.col("component_id")), "left_semi").dropDuplicates(["_row"]).drop("_row")
 
 
 def cut_repeated_passages(spark, docs, sf_dir):
@@ -41,7 +47,9 @@ def cut_repeated_passages(spark, docs, sf_dir):
 
 def drop_benchmark_leaks(spark, docs, sf_dir):
     """Drops documents that hold an item of the benchmark."""
-    return _only(docs, decontaminate.contaminated(docs, spark.read.parquet(table_path(sf_dir, "benchmark"))), "left_anti")
+    keyed = _keyed(docs)
+    leaks = decontaminate.contaminated(keyed, spark.read.parquet(table_path(sf_dir, "benchmark")), id_col="_row")
+    return _only(keyed, leaks, "left_anti").drop("_row")
 
 
 def encode(spark, docs, sf_dir):

@@ -225,3 +225,16 @@ def test_pipeline_stages(spark, odd, tmp_path):
         assert docs.columns == odd.columns
     ids = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert 8 not in ids and 10 in ids and not {0, 1, 2} & ids
+
+
+def test_pipeline_decides_by_row_where_ids_are_missing_or_shared(spark, tmp_path):
+    leak = prose(40, 30)
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    clean = [(None, prose(41)), (None, prose(42)), (7, prose(43)), (7, prose(44))]
+    rows = [*clean, clean[0], clean[2], (None, "12 !"), (7, None), (None, prose(45) + " " + leak), (7, leak + " " + prose(46)), (9, clean[1][1])]
+    docs = spark.createDataFrame([(i, t, "en", len(t or "")) for i, t in rows], "doc_id long, text string, lang string, n_chars int")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        if name != "repeated passages":
+            docs = stage(spark, docs, str(tmp_path))
+    # of the copies with and without an id, the one with an id stays
+    assert Counter((r.doc_id, r.text) for r in docs.collect()) == Counter([clean[0], (9, clean[1][1]), *clean[2:]])
