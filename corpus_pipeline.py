@@ -29,7 +29,7 @@ def keep_known_languages(spark, docs, sf_dir):
     """Drops documents without a letter and those mostly outside the languages that ``docs`` is labelled with."""
     keyed = _keyed(docs)
     found = language.identify(keyed, language.learn(docs), id_col="_row")
-    return _only(keyed, found.where((F.col("lang_pred") == "und") | (F.col("score") < 0.5)), "left_anti").drop("_row")
+    return _only(keyed, found.where((F.col("lang_pred") == "und") | (F.col("known") < 0.5)), "left_anti").drop("_row")
 
 
 def keep_one_of_near_duplicates(spark, docs, sf_dir):

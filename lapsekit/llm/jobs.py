@@ -46,7 +46,7 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language, score and spans of every document; a quarter of the rows is held out from learning."""
     docs = _table(spark, tables_dir, "documents")
     profile = language.learn(docs.where(_remainder(4) != 2))
-    return language.identify(docs, profile).withColumn("held_out", _remainder(4) == 2)
+    return language.identify(docs, profile).drop("known").withColumn("held_out", _remainder(4) == 2)
 
 
 def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -121,44 +121,52 @@ def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Pr
     return Profile(langs, (likely - likely.mean(axis=1, keepdims=True)).astype(np.float32) if langs else likely, share >= 0.01)
 
 
-def label(text: str | None, profile: Profile, switch_cost: float = 12.0) -> tuple[str, float, list[tuple[int, int, str]]]:
-    """Main language, share of the letters in it, and spans (first word, last word, language) of a text."""
+def describe(text: str | None, profile: Profile, switch_cost: float = 12.0) -> tuple[str, float, float, list[tuple[int, int, str]]]:
+    """Main language, shares of the letters in it and in any, and spans (first word, last word, language) of a text."""
     points, starts, ends, scripts = letter_words(text or "")
     if not len(starts) or not profile.langs:
-        return "und", 0.0, []
+        return "und", 0.0, 0.0, []
     scores = profile.word_scores(points, starts, ends, scripts)
     path = viterbi(scores, switch_cost)
     letters = np.bincount(path, weights=ends - starts, minlength=len(profile.langs))
-    known = profile.scripts[scripts, path]
+    known = (ends - starts) * profile.scripts[scripts, path]
     main = int(letters.argmax())
     cuts = np.flatnonzero(np.diff(path, prepend=-1))
     spans = [(int(a), int(b) - 1, profile.langs[path[a]]) for a, b in zip(cuts, [*cuts[1:], len(path)])]
-    return profile.langs[main], float(((ends - starts) * (known & (path == main))).sum() / (ends - starts).sum()), spans
+    total = (ends - starts).sum()
+    return profile.langs[main], float(known[path == main].sum() / total), float(known.sum() / total), spans
+
+
+def label(text: str | None, profile: Profile, switch_cost: float = 12.0) -> tuple[str, float, list[tuple[int, int, str]]]:
+    """Main language, share of the letters in it, and spans (first word, last word, language) of a text."""
+    lang, score, _, spans = describe(text, profile, switch_cost)
+    return lang, score, spans
 
 
 def identify(
     docs: DataFrame, profile: Profile, id_col: str = "doc_id", text_col: str = "text", switch_cost: float = 12.0
 ) -> DataFrame:
-    """``doc_id``, ``lang_pred``, ``score`` and ``spans`` of every document, whole texts.
+    """``doc_id``, ``lang_pred``, ``score``, ``known`` and ``spans`` of every document, whole texts.
 
-    ``score`` is the share of letters that stand in words of ``lang_pred``;
-    words in a script that no learned language uses count for none. A null
-    text, or one without a letter, is ``und`` with score 0. Repeated rows are
-    each returned.
+    ``score`` is the share of letters that stand in words of ``lang_pred``,
+    ``known`` that of letters in words of any learned language; words in a
+    script that no learned language uses count for none. A null text, or one
+    without a letter, is ``und`` with both 0. Repeated rows are each returned.
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     span = "spans array<struct<first_word: int, last_word: int, lang: string>>"
-    out = schema(source.schema["id"].dataType, id_col, f"lang_pred string, score double, {span}")
+    out = schema(source.schema["id"].dataType, id_col, f"lang_pred string, score double, known double, {span}")
 
     def run(batches):
         for batch in batches:
-            langs, scores, spans = [], [], []
+            langs, scores, known, spans = [], [], [], []
             for text in batch.column(1).to_pylist():
-                lang, score, found = label(text, profile, switch_cost)
+                lang, score, share, found = describe(text, profile, switch_cost)
                 langs.append(lang)
                 scores.append(score)
+                known.append(share)
                 spans.append([dict(zip(("first_word", "last_word", "lang"), s)) for s in found])
-            yield record(out.names, batch.column(0), langs, scores, pa.array(spans, span_type))
+            yield record(out.names, batch.column(0), langs, scores, known, pa.array(spans, span_type))
 
     span_type = pa.list_(pa.struct([("first_word", pa.int32()), ("last_word", pa.int32()), ("lang", pa.string())]))
     return source.mapInArrow(run, out)

@@ -238,3 +238,12 @@ def test_pipeline_decides_by_row_where_ids_are_missing_or_shared(spark, tmp_path
             docs = stage(spark, docs, str(tmp_path))
     # of the copies with and without an id, the one with an id stays
     assert Counter((r.doc_id, r.text) for r in docs.collect()) == Counter([clean[0], (9, clean[1][1]), *clean[2:]])
+
+
+def test_pipeline_keeps_documents_in_several_known_languages(spark):
+    samples = {"aa": "kuta moki lupa tiko nalu", "bb": "schren grüft zwölk strunz pfahl", "cc": "дома мир вода небо река"}
+    rows = [(i, " ".join([text] * 4), lang) for i, (lang, text) in enumerate(samples.items())]
+    rows += [(3, " ".join(" ".join([t] * 4) for t in samples.values()), None), (4, "αβγδε ζηθικ λμνξο " * 9 + samples["aa"], None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language.label(rows[3][1], language.learn(docs))[1] < 0.5
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {0, 1, 2, 3}
