@@ -4,7 +4,8 @@ Passages of all documents are weighted by TF-IDF over the benchmark's words,
 and a randomised singular value decomposition, summed up over the cluster,
 gives a latent space. Passages near an item in that space are candidates; a
 candidate counts if the longest common subsequence of words covers most of the
-item, and most of its answer too.
+item, and most of its answer too. Items under five words have to occur word for
+word.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsekit.llm.frames import id_and_bytes, record, schema
-from lapsekit.llm.words import word_hashes
+from lapsekit.llm.words import run_starts, word_hashes
 
 PASSAGE = 64
 MIN_WORDS = 5
@@ -242,6 +243,33 @@ class Matcher:
         return found
 
 
+class ShortMatcher:
+    """Finds items of a few words in texts, word for word, with most of their answer in or near them."""
+
+    def __init__(self, items: list[tuple]):
+        self.items = items
+
+    def find(self, texts: list[bytes | None]) -> dict[tuple[int, int], tuple[float, int]]:
+        """(Text, item) numbers -> (1.0, first word of the item)."""
+        found: dict[tuple[int, int], tuple[float, int]] = {}
+        hashes, sizes = joined_words(texts)
+        ends = np.cumsum(sizes)
+        present = np.unique(hashes)
+        heads = np.array([words[0] for _, words, _ in self.items])
+        for number in np.flatnonzero(np.isin(heads, present)).tolist():
+            _, words, answer = self.items[number]
+            places = run_starts(hashes, words)
+            reach = len(answer) + 8
+            for at, text in zip(places.tolist(), np.searchsorted(ends, places, side="right").tolist()):
+                begin, end = int(ends[text] - sizes[text]), int(ends[text])
+                if (text, number) in found or at + len(words) > end:
+                    continue
+                near = hashes[max(at - reach, begin):min(at + len(words) + reach, end)]
+                if common_words(answer.tolist(), near.tolist()) >= 0.5 * len(answer):
+                    found[text, number] = 1.0, at - begin
+        return found
+
+
 def contaminated(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
     item_text: str = "text", answer_col: str | None = None, rank: int = 128, cosine: float = 0.45, overlap: float = 0.7,
@@ -251,9 +279,9 @@ def contaminated(
 
     ``overlap`` is the share of the item's words that the passage has in
     order. The answer is ``answer_col`` if given, else the item's last fifth.
-    Null texts match nothing, nor do items under five words. A large benchmark
-    is searched for in slices, each with passes of its own over the documents,
-    so what tasks hold stays bounded.
+    Null texts and items without a word match nothing; items under five words
+    match word for word. A large benchmark is searched for in slices, each with
+    passes of its own over the documents, so what tasks hold stays bounded.
     """
     spark, source = docs.sparkSession, id_and_bytes(docs, id_col, text_col)
     columns = [F.col(item_col).alias("item"), F.col(item_text).cast("binary").alias("text")]
@@ -265,22 +293,25 @@ def contaminated(
     out.add(item_col, benchmark.schema[item_col].dataType)
     result = spark.createDataFrame([], out)
     for part in range(slices):
-        rows = []
+        rows, short = [], []
         for r in items.where(F.pmod(F.xxhash64("item", "text"), F.lit(slices)) == part).sort("item", "text").collect():
             words = word_hashes(r.text)[0]
             answer = word_hashes(r.answer)[0] if r.answer else words[-max(3, len(words) // 5):]
-            if len(words) >= MIN_WORDS:
-                rows.append((r.item, words, answer))
-        if not rows:
+            if len(words):
+                (rows if len(words) >= MIN_WORDS else short).append((r.item, words, answer))
+        matchers = [ShortMatcher(short)] if short else []
+        if rows:
+            vocabulary = Vocabulary(np.concatenate([words for _, words, _ in rows]))
+            matchers.append(Matcher(rows, vocabulary, latent_space(passages, vocabulary, min(rank, len(vocabulary))), cosine, overlap))
+        if not matchers:
             continue
-        vocabulary = Vocabulary(np.concatenate([words for _, words, _ in rows]))
-        matcher = Matcher(rows, vocabulary, latent_space(passages, vocabulary, min(rank, len(vocabulary))), cosine, overlap)
 
-        def search(batches, matcher=matcher):
+        def search(batches, matchers=matchers):
             for batch in batches:
                 hits = [
                     (begin + i, *hit, matcher.items[k][0])
                     for begin, texts in text_groups(batch.column(1).to_pylist(), 1 << 17)
+                    for matcher in matchers
                     for (i, k), hit in matcher.find(texts).items()
                 ]
                 if hits:

@@ -247,3 +247,25 @@ def test_pipeline_keeps_documents_in_several_known_languages(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert language.label(rows[3][1], language.learn(docs))[1] < 0.5
     assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {0, 1, 2, 3}
+
+
+def test_words_of_scripts_without_spaces():
+    def words(text):
+        data = text.encode()
+        return [data[a:b].decode() for a, b in zip(*word_hashes(data)[1:])]
+
+    assert words("“Hello”—wörld… том、日本語x。ไทย 𠀀𠀁!") == ["Hello", "wörld", "том", "日", "本", "語", "x", "ไ", "ท", "ย", "𠀀", "𠀁"]
+    hashes = word_hashes("日本 x日 本".encode())[0].tolist()
+    assert hashes[:2] == hashes[3:]
+
+
+def test_short_and_unspaced_benchmark_items_are_found(spark):
+    chinese = "长江流经哪些省份，最后在什么地方入海？"
+    items = [(0, chinese), (1, "Who wrote Faust?"), (2, "?!"), (3, "ไทย")]
+    texts = ["今天天气很好。" + chinese + "我们去公园。", prose(1) + " who wrote Faust " + prose(2), "who wrote", "Faust who", "wrote faust", "?! 今天天气很好。", "ภาษาไทย"]
+    found = decontaminate.contaminated(table(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.first_word) for r in found if r.item_id} == {(1, 1, 80), (6, 3, 4)}
+    assert [(r.doc_id, r.overlap) for r in found if r.item_id == 0] == [(0, 1.0)]
+    asked = spark.createDataFrame([(1, "Who wrote Faust?", "Goethe")], "item_id long, text string, answer string")
+    answered = decontaminate.contaminated(table(spark, ["Who wrote Faust? Goethe did.", "Who wrote Faust?"]), asked, answer_col="answer")
+    assert [r.doc_id for r in answered.collect()] == [0]
