@@ -68,10 +68,11 @@ class Profile:
 def viterbi(scores: np.ndarray, switch_cost: float) -> np.ndarray:
     """The best language of each word when a change of language costs ``switch_cost``."""
     best = int(scores.sum(axis=0).argmax())
-    # If no stretch gains more than one change costs, the text stays in its best language.
+    # If stretches in two languages together gain no more than one change costs, the text stays in its best language.
     gain = np.cumsum(scores - scores[:, best:best + 1], axis=0, dtype=np.float64)
     lowest = np.minimum(np.minimum.accumulate(gain, axis=0), 0)
-    if (gain - np.vstack([np.zeros((1, gain.shape[1])), lowest[:-1]])).max() <= switch_cost:
+    most = (gain - np.vstack([np.zeros((1, gain.shape[1])), lowest[:-1]])).max(axis=0)
+    if np.sort(most)[-2:].sum() <= switch_cost:
         return np.full(len(scores), best)
     total, back = scores[0].astype(float), np.zeros(scores.shape, np.int32)
     stay = np.arange(scores.shape[1])

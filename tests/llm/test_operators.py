@@ -1,6 +1,7 @@
 """Text operators against brute force, exact round trips and held-out labels, on small rows made up for the tests."""
 
 import hashlib
+import itertools
 import os
 import random
 import zlib
@@ -269,3 +270,14 @@ def test_short_and_unspaced_benchmark_items_are_found(spark):
     asked = spark.createDataFrame([(1, "Who wrote Faust?", "Goethe")], "item_id long, text string, answer string")
     answered = decontaminate.contaminated(table(spark, ["Who wrote Faust? Goethe did.", "Who wrote Faust?"]), asked, answer_col="answer")
     assert [r.doc_id for r in answered.collect()] == [0]
+
+
+def test_language_path_is_the_best_of_all():
+    assert language.viterbi(np.array([[10, -30, 0], [-30, 10, 0]]), 12).tolist() == [0, 1]
+    rng = np.random.default_rng(3)
+    paths = np.array(list(itertools.product(range(3), repeat=5)))
+    for _ in range(300):
+        scores = rng.integers(-12, 13, (5, 3))
+        values = scores[np.arange(5), paths].sum(axis=1) - 12 * (np.diff(paths, axis=1) != 0).sum(axis=1)
+        path = language.viterbi(scores, 12)
+        assert scores[np.arange(5), path].sum() - 12 * np.count_nonzero(np.diff(path)) == values.max()
