@@ -21,6 +21,7 @@ from lapsekit.llm.words import run_starts, word_hashes
 
 PASSAGE = 64
 MIN_WORDS = 5
+MERGED = 8
 
 
 def common_words(item: list[int], passage: list[int]) -> int:
@@ -88,8 +89,21 @@ def passage_words(texts: list[bytes | None], vocabulary: Vocabulary) -> tuple[np
     return numbers[known], places[known], int(parts.sum())
 
 
+def merge_totals(parts: DataFrame) -> DataFrame:
+    """Adds up the arrays in ``total`` of every eight neighbouring numbers in ``part``."""
+
+    def merge(frame):
+        total = sum(np.frombuffer(t) for t in frame["total"])
+        return pd.DataFrame({"total": [total.tobytes()], "part": frame["part"].iloc[:1] // MERGED})
+
+    return parts.groupBy(F.floor(F.col("part") / MERGED)).applyInPandas(merge, "total binary, part int")
+
+
 def _summed(docs: DataFrame, shape: tuple[int, ...], add) -> np.ndarray:
-    """Adds up ``add(total, texts)`` over all texts: in each task, then in groups of tasks, then here."""
+    """Adds up ``add(total, texts)`` over all texts: in each task, then over eight tasks at a time, then here.
+
+    Four rounds leave one total for every 4,096 tasks, and no task holds more than eight.
+    """
 
     def partial(batches):
         total = np.zeros(shape)
@@ -98,12 +112,10 @@ def _summed(docs: DataFrame, shape: tuple[int, ...], add) -> np.ndarray:
                 add(total, texts)
         yield record(["total"], [total.tobytes()])
 
-    def merge(frame):
-        return pd.DataFrame({"total": [sum(np.frombuffer(t) for t in frame["total"]).tobytes()]})
-
-    parts = docs.mapInArrow(partial, "total binary").withColumn("g", F.spark_partition_id() % 8)
-    rows = parts.groupBy("g").applyInPandas(merge, "total binary").collect()
-    return sum((np.frombuffer(r.total).reshape(shape) for r in rows), np.zeros(shape))
+    parts = docs.mapInArrow(partial, "total binary").withColumn("part", F.spark_partition_id())
+    for _ in range(4):
+        parts = merge_totals(parts)
+    return sum((np.frombuffer(r.total).reshape(shape) for r in parts.collect()), np.zeros(shape))
 
 
 def _running_sums(rows: np.ndarray, block: int = 16) -> np.ndarray:

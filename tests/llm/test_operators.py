@@ -281,3 +281,9 @@ def test_language_path_is_the_best_of_all():
         values = scores[np.arange(5), paths].sum(axis=1) - 12 * (np.diff(paths, axis=1) != 0).sum(axis=1)
         path = language.viterbi(scores, 12)
         assert scores[np.arange(5), path].sum() - 12 * np.count_nonzero(np.diff(path)) == values.max()
+
+
+def test_totals_are_merged_eight_at_a_time(spark):
+    parts = spark.createDataFrame([(i, np.array([i, 1.0]).tobytes()) for i in range(100)], "part int, total binary")
+    merged = {r.part: np.frombuffer(r.total).tolist() for r in decontaminate.merge_totals(parts).collect()}
+    assert merged == {i: [float(sum(range(100)[8 * i:8 * i + 8])), float(min(8, 100 - 8 * i))] for i in range(13)}
