@@ -23,12 +23,14 @@ SCRIPT_STARTS = {
     0x0E80: "Lao", 0x0F00: "Tibetan", 0x1000: "Myanmar", 0x10A0: "Georgian", 0x1100: "Hangul", 0x1200: "Ethiopic",
     0x1780: "Khmer", 0x1800: "Mongolian", 0x1E00: "Latin", 0x1F00: "Greek", 0x2000: "Symbols", 0x3040: "Kana",
     0x3100: "Han", 0xAC00: "Hangul", 0xD7B0: "Han", 0xFB00: "Latin", 0xFB1D: "Hebrew", 0xFB50: "Arabic",
-    0xFE70: "Arabic", 0xFF00: "Latin", 0xFF66: "Kana",
+    0xFE70: "Arabic", 0xFF00: "Latin", 0xFF66: "Kana", 0x10000: "Other", 0x10330: "Gothic", 0x10350: "Other", 0x1AFF0: "Kana", 0x1B170: "Other",
+    0x1D400: "Latin", 0x1D6A8: "Greek", 0x1D7CC: "Other", 0x1E900: "Adlam", 0x1E960: "Other", 0x20000: "Han",
 }
 BUCKETS = 1 << 16
 
 
-LETTERS = np.fromiter((chr(c).isalpha() for c in range(0x10000)), bool, 0x10000)
+# Up to the last plane with letters; its last code point is none and stands for all above.
+LETTERS = np.fromiter((chr(c).isalpha() for c in range(0x40000)), bool, 0x40000)
 STARTS = np.array(list(SCRIPT_STARTS), np.uint32)
 SCRIPTS = sorted(set(SCRIPT_STARTS.values()))
 SCRIPT_NUMBERS = np.array([SCRIPTS.index(s) for s in SCRIPT_STARTS.values()])
@@ -37,7 +39,7 @@ SCRIPT_NUMBERS = np.array([SCRIPTS.index(s) for s in SCRIPT_STARTS.values()])
 def letter_words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Lower-cased code points with 0 for what is no letter; starts and ends of the words; a script number for each."""
     points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), np.uint32)
-    points = np.where(LETTERS[np.minimum(points, 0xFFFF)] | (points > 0x1FFFF), points, 0)
+    points = np.where(LETTERS[np.minimum(points, 0x3FFFF)], points, 0)
     edges = np.flatnonzero((points[1:] > 0) != (points[:-1] > 0)) + 1
     first = points[edges[0::2]]
     return points, edges[0::2], edges[1::2], SCRIPT_NUMBERS[np.searchsorted(STARTS, first, side="right") - 1]

@@ -287,3 +287,13 @@ def test_totals_are_merged_eight_at_a_time(spark):
     parts = spark.createDataFrame([(i, np.array([i, 1.0]).tobytes()) for i in range(100)], "part int, total binary")
     merged = {r.part: np.frombuffer(r.total).tolist() for r in decontaminate.merge_totals(parts).collect()}
     assert merged == {i: [float(sum(range(100)[8 * i:8 * i + 8])), float(min(8, 100 - 8 * i))] for i in range(13)}
+
+
+def test_letters_beyond_the_first_plane(spark):
+    adlam, gothic, bold, han = "𞤀𞤣𞤤𞤢𞤥 𞤆𞤵𞤤𞤢𞤪", "𐌲𐌿𐍄𐌹𐍃𐌺", "𝐛𝐨𝐥𝐝", "𠀀𠀁"
+    found = [language.letter_words(text) for text in (adlam, gothic, bold, han, "😀 \U000e0001")]
+    assert [[language.SCRIPTS[s] for s in scripts] for _, _, _, scripts in found] == [["Adlam"] * 2, ["Gothic"], ["Latin"], ["Han"], []]
+    samples = spark.createDataFrame([(adlam, "ff"), ("kuta moki lupa", "aa"), ("日本 かな カナ", "ja")], "text string, lang string")
+    assert language.label(adlam, language.learn(samples))[:2] == ("ff", 1.0)
+    lang, score, spans = language.label(adlam, language.learn(samples.where("lang != 'ff'")))
+    assert lang != "und" and score == 0 and spans
