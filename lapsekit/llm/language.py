@@ -76,17 +76,23 @@ def viterbi(scores: np.ndarray, switch_cost: float) -> np.ndarray:
     most = (gain - np.vstack([np.zeros((1, gain.shape[1])), lowest[:-1]])).max(axis=0)
     if np.sort(most)[-2:].sum() <= switch_cost:
         return np.full(len(scores), best)
-    total, back = scores[0].astype(float), np.zeros(scores.shape, np.int32)
-    stay = np.arange(scores.shape[1])
-    for i in range(1, len(scores)):
-        top = int(total.argmax())
-        moved = total[top] - switch_cost > total
-        back[i] = np.where(moved, top, stay)
-        total = np.where(moved, total[top] - switch_cost, total) + scores[i]
+    # Plain lists are several times faster than arrays for a few languages; blocks bound what they hold.
+    totals, last = np.empty(scores.shape), [0.0] * scores.shape[1]
+    for begin in range(0, len(scores), 4096):
+        block = []
+        for row in scores[begin:begin + 4096].tolist():
+            least = max(last) - switch_cost
+            last = [(t if t >= least else least) + s for t, s in zip(last, row)]
+            block.append(last)
+        totals[begin:begin + 4096] = block
+    top = totals.argmax(axis=1)
+    moved = totals.max(axis=1, keepdims=True) - switch_cost > totals
     path = np.empty(len(scores), np.int64)
-    path[-1] = total.argmax()
-    for i in range(len(scores) - 1, 0, -1):
-        path[i - 1] = back[i, path[i]]
+    path[-1] = at = top[-1]
+    for i in range(len(scores) - 2, -1, -1):
+        if moved[i, at]:
+            at = top[i]
+        path[i] = at
     return path
 
 
