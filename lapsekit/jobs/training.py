@@ -154,7 +154,7 @@ def knn_join(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Exact k nearest-neighbour distances of every usable row among the others."""
     rows = _usable(spark, tables_dir).select(*FEATURES, LABEL)
     pts = neighbors.weighted_points(rows, FEATURES, LABEL)
-    return _with_distances(rows, neighbors.exact_knn(pts, pts, FEATURES, k, LABEL))
+    return _with_distances(rows, neighbors.exact_knn(pts, FEATURES, k, LABEL))
 
 
 def approx_knn_join(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
