@@ -8,7 +8,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsekit.llm import bpe, decontaminate, language, licenses, quality, repeats, simhash, token_files, topk, warc
+from lapsekit.llm import (
+    bpe, decontaminate, hard_negatives, jaccard, language, licenses, phrases, quality, repeats, simhash, token_files, topk, warc,
+)
 from lapsekit.session import job_dir
 from lapsekit.sources.tables import table_path
 
@@ -27,6 +29,22 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topk.top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
 
 
+def negatives_of_embeddings(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth embedding and its five best positives, by inner product of whole numbers."""
+    rows = embeddings.select("vec_id", "label", topk.whole_numbers("embedding").alias("vector"))
+    return hard_negatives.hard_negatives(rows, rows.where("vec_id % 100 = 0"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of documents that share 85 per cent of their four-word shingles."""
+    return jaccard.similar_documents(_table(spark, tables_dir, "documents"), words=4, percent=85)
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language of the documents."""
+    return phrases.collocations(_table(spark, tables_dir, "documents"))
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document: three-word shingles, three differing bits."""
     return simhash.near_duplicates(_table(spark, tables_dir, "documents"), words=3, max_bits=3)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsekit.llm.frames import schema, stored
@@ -90,8 +90,13 @@ def top_k(
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")
 
 
-def whole_vectors(rows: DataFrame, id_col: str, vector_col: str, scale: int = 256) -> DataFrame:
-    """The id and ``vector``: every component times ``scale``, rounded down. Null if a component is not finite."""
+def whole_numbers(vector_col: str, scale: int = 256) -> Column:
+    """Every component times ``scale``, rounded down. Null if a component is not finite."""
     x = F.col(vector_col).cast("array<double>")
     finite = ~F.exists(x, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
-    return rows.select(id_col, F.when(finite, F.transform(x, lambda v: F.floor(v * scale))).alias("vector"))
+    return F.when(finite, F.transform(x, lambda v: F.floor(v * scale)))
+
+
+def whole_vectors(rows: DataFrame, id_col: str, vector_col: str, scale: int = 256) -> DataFrame:
+    """The id and ``vector``, the components as whole numbers."""
+    return rows.select(id_col, whole_numbers(vector_col, scale).alias("vector"))
