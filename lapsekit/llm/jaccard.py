@@ -13,12 +13,14 @@ can still be similar are settled by intersecting their sorted shingles.
 from __future__ import annotations
 
 import math
+import re
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsekit.llm.components import components
@@ -33,29 +35,56 @@ TILE_ROWS = 16_384
 PAIRS_AT_ONCE = 1 << 16
 
 
-class WordHashes(dict):
-    """The 64-bit hash of each word; forgets all words when there are very many."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-def shingle_set(text: bytes | None, words: int, hashes: WordHashes) -> np.ndarray:
+PART = 1 << 20
+SPACE = re.compile(rb"[\t-\r ]")
+IN_WORD = (~np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])).astype(np.uint8)
+# A random number for each byte, 0 for white space; powers of an odd number, and of its inverse, for the places.
+BYTES = np.random.default_rng(20).integers(0, 1 << 64, 256, np.uint64) * IN_WORD
+POWERS, INVERSES = (np.cumprod(np.full(PART, base, np.uint64)) for base in (SPREAD, np.uint64(pow(int(SPREAD), -1, 1 << 64))))
+
+
+def _one_code(word: bytes) -> int:
+    """The sum that ``word_codes`` forms for a word, for words of any length."""
+    total = 0
+    for at in range(0, len(word), PART):
+        data = np.frombuffer(word, np.uint8, min(PART, len(word) - at), at)
+        total += int((BYTES[data] * POWERS[:len(data)]).sum()) * pow(int(SPREAD), at - 1, 1 << 64)
+    return total % (1 << 64)
+
+
+def word_codes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of each word; only ASCII white space parts words. Reads long texts in parts that end between words."""
+    out, end = [np.zeros(0, np.uint64)], 0
+    while end < len(text):
+        begin, gap = end, SPACE.search(text, end + PART // 2)
+        end = gap.start() if gap else len(text)
+        if end - begin > PART:
+            out.append(np.array([_one_code(w) for w in text[begin:end].split()], np.uint64))
+            continue
+        data = np.frombuffer(text, np.uint8, end - begin, begin)
+        inside = np.zeros(len(data) + 1, np.uint8)
+        inside[1:] = IN_WORD[data]
+        starts = np.flatnonzero(inside[1:] > inside[:-1])
+        if len(starts):
+            out.append(np.add.reduceat(BYTES[data] * POWERS[:len(data)], starts) * INVERSES[starts])
+    codes = np.concatenate(out)
+    return (codes ^ (codes >> np.uint64(32))) * SPREAD
+
+
+def shingle_set(text: bytes | None, words: int) -> np.ndarray:
     """The distinct shingles of a UTF-8 text as sorted hashes. A text with fewer words is one shingle, one without any has none.
 
-    Only A-Z are lower-cased and only ASCII white space parts words.
+    Only A-Z are lower-cased.
     """
-    tokens = np.array([hashes[word] for word in (text or b"").lower().split()], np.uint64)
-    if not len(tokens):
-        return tokens
-    width = min(words, len(tokens))
-    runs = np.zeros(len(tokens) - width + 1, np.uint64)
+    codes = word_codes((text or b"").lower())
+    if not len(codes):
+        return codes
+    width = min(words, len(codes))
+    runs = np.zeros(len(codes) - width + 1, np.uint64)
     for i in range(width):
-        runs = runs * SPREAD + tokens[i:i + len(runs)]
-    return np.unique((runs ^ (runs >> np.uint64(31))) * SPREAD)
+        runs = runs * SPREAD + codes[i:i + len(runs)]
+    runs = np.sort((runs ^ (runs >> np.uint64(31))) * SPREAD)
+    return runs[np.r_[True, runs[1:] != runs[:-1]]]
 
 
 def bitmap(shingles: np.ndarray) -> np.ndarray:
@@ -72,10 +101,14 @@ def shingle_levels(texts: DataFrame, words: int) -> np.ndarray:
     """How often shingles occur in all texts, as powers of two, for each of a fixed number of hash values."""
 
     def count(batches):
-        total, hashes = np.zeros(COUNTERS), WordHashes()
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                np.add.at(total, _places(shingle_set(text, words, hashes)), 1)
+        total, waiting, held = np.zeros(COUNTERS), [], 0
+        for text in chain.from_iterable(batch.column(0).to_pylist() for batch in batches):
+            waiting.append(_places(shingle_set(text, words)))
+            held += len(waiting[-1])
+            if held > COUNTERS:
+                total += np.bincount(np.concatenate(waiting), minlength=COUNTERS)
+                waiting, held = [], 0
+        total += np.bincount(np.concatenate([np.zeros(0, np.int64), *waiting]), minlength=COUNTERS)
         yield record(["total"], [total.tobytes()])
 
     parts = texts.mapInArrow(count, "total binary").withColumn("part", F.spark_partition_id())
@@ -90,11 +123,10 @@ def _signatures(docs: DataFrame, words: int, percent: int, levels: np.ndarray) -
     factors = [SPREAD ** np.uint64(2 * i + 1) for i in range(1, LEAST_HASHES + 1)]
 
     def sign(batches):
-        hashes = WordHashes()
         for batch in batches:
             refs, sizes, least, rare, bits = [], [], [], [], []
             for text in batch.column(2).to_pylist():
-                found = shingle_set(text, words, hashes)
+                found = shingle_set(text, words)
                 refs.append(xxhash.xxh3_64_intdigest(found.tobytes()))
                 sizes.append(len(found))
                 least.append([int((found * f).min()) for f in factors] if len(found) else [])
@@ -118,9 +150,8 @@ def _similar(docs: DataFrame, sets: DataFrame, pairs: DataFrame, words: int, per
     texts = sets.join(asked, "ref", "left_semi").select(F.col("text").alias("hash"))
 
     def read(batches):
-        hashes = WordHashes()
         for batch in batches:
-            found = [shingle_set(text, words, hashes).tobytes() for text in batch.column(0).to_pylist()]
+            found = [shingle_set(text, words).tobytes() for text in batch.column(0).to_pylist()]
             refs = np.array([xxhash.xxh3_64_intdigest(x) for x in found], np.uint64)
             yield record(["ref", "shingles"], refs.view(np.int64), pa.array(found, pa.binary()))
 
@@ -169,9 +200,14 @@ def pairs_in_tile(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
 
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets of different groups that share one of their rarest shingles and pass their tile."""
-    keys = sets.select(F.explode("rare").alias("key"), "ref", "group")
+    keys = sets.select(F.explode("rare").alias("key"), "ref", "n", "group")
     joining = keys.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
-    held = stored(keys.join(joining, "key").select("key", "ref"))
+    by_size = Window.partitionBy("key").orderBy("n", "ref")
+    held = keys.drop("group").join(joining, "key").withColumns({"below": F.lag("n").over(by_size), "above": F.lead("n").over(by_size)})
+    held = stored(held.where((100 * F.col("below") >= percent * F.col("n")) | (percent * F.col("above") <= 100 * F.col("n"))).select("key", "ref"))
+    # Of shingles that the same sets share, one is enough.
+    members = held.groupBy("key").agg(F.bit_xor("ref").alias("x"), F.bit_xor(F.xxhash64("ref")).alias("y"), F.count("*").alias("size"))
+    held = stored(held.join(members.groupBy("x", "y", "size").agg(F.min("key").alias("key")).select("key"), "key"))
     buckets = held.count() // TILE_ROWS + 1
     rows = held.join(sets.select("ref", "n", "group", "bits"), "ref").withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(buckets)))
     # Sets that are similar enough lie in the same band or in neighbouring ones.

@@ -63,3 +63,12 @@ def test_without_first_comparisons_tiles_find_every_link(spark, monkeypatch, tex
 
 def test_empty_table(spark):
     assert jaccard.similar_documents(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_word_hashes_in_long_texts():
+    """Parts of a long text, one with a word longer than a part, give each word the same hash."""
+    rng = random.Random(1)
+    words = ["".join(rng.choices("abcdeé", k=rng.randint(1, 9))) for _ in range(300_000)] + ["y" * 2_500_000, "z", "ab", "ba"]
+    codes = jaccard.word_codes(("  " + " \n".join(words) + " ").encode()).tolist()
+    assert len(codes) == len(words)
+    assert len(set(zip(words, codes))) == len(set(words)) == len(set(codes))
