@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from lapsekit.llm.components import components
 from lapsekit.llm.decontaminate import merge_totals
 from lapsekit.llm.frames import record, schema, stored
+from lapsekit.session import broadcast_if_small
 
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 LEAST_HASHES = 3
@@ -147,7 +148,7 @@ def _similar(docs: DataFrame, sets: DataFrame, pairs: DataFrame, words: int, per
     """Those of the ``pairs`` (``a``, ``b``) of sets whose intersection is large enough, from the texts."""
     pairs = stored(pairs.distinct())
     asked = pairs.select(F.col("a").alias("ref")).union(pairs.select("b")).distinct()
-    texts = sets.join(asked, "ref", "left_semi").select(F.col("text").alias("hash"))
+    texts = broadcast_if_small(sets.select("ref", F.col("text").alias("hash")).join(asked, "ref", "left_semi").select("hash"))
 
     def read(batches):
         for batch in batches:
