@@ -34,6 +34,7 @@ BITS = 2048
 COUNTERS = 1 << 20
 TILE_ROWS = 16_384
 PAIRS_AT_ONCE = 1 << 16
+NEAREST = 4
 
 
 PART = 1 << 20
@@ -173,9 +174,10 @@ def _similar(docs: DataFrame, sets: DataFrame, pairs: DataFrame, words: int, per
     return stored(full.select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long"))
 
 
-def pairs_in_tile(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+def pairs_in_tile(rows: pd.DataFrame, percent: int, nearest: int | None = None) -> pd.DataFrame:
     """Pairs of sets of different groups with a common ``key`` that can be
-    similar by size and bitmap: those of side 0 with smaller ones of side 1."""
+    similar by size and bitmap: those of side 0 with smaller ones of side 1.
+    ``nearest`` leaves each larger set only so many partners, those with the fewest differing bits."""
     code = np.unique(rows["key"].to_numpy(), return_inverse=True)[1] << 32
     rows = rows.assign(place=code + rows["n"].to_numpy(), low=code - (-percent * rows["n"].to_numpy() // 100)).sort_values("place")
     left, right = rows[rows["side"] == 0], rows[rows["side"] == 1]
@@ -194,23 +196,38 @@ def pairs_in_tile(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
         apart = np.bitwise_count(bits[0][x] ^ bits[1][y]).sum(axis=1, dtype=np.int64)
         total = n[0][x] + n[1][y]
         keep = (100 + percent) * ((total - apart) // 2) >= percent * total
-        found.append(np.unique(np.stack([ref[0][x[keep]], ref[1][y[keep]]], axis=1), axis=0))
+        x, y, apart = x[keep], y[keep], apart[keep]
+        if nearest:
+            order = np.lexsort((apart, x))
+            order = order[np.arange(len(x)) - np.searchsorted(x[order], x[order]) < nearest]
+            x, y = x[order], y[order]
+        found.append(np.unique(np.stack([ref[0][x], ref[1][y]], axis=1), axis=0))
     pairs = np.concatenate(found)
     return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
-def _candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets of different groups that share one of their rarest shingles and pass their tile."""
+def _joining(keys: DataFrame) -> DataFrame:
+    """The shingles that sets of different groups share."""
+    return keys.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
+
+
+def _shared(sets: DataFrame, percent: int) -> DataFrame:
+    """The sets (``ref``) that share one of their rarest shingles (``key``) with one of another group and of similar size."""
     keys = sets.select(F.explode("rare").alias("key"), "ref", "n", "group")
-    joining = keys.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
     by_size = Window.partitionBy("key").orderBy("n", "ref")
-    held = keys.drop("group").join(joining, "key").withColumns({"below": F.lag("n").over(by_size), "above": F.lead("n").over(by_size)})
+    held = keys.drop("group").join(_joining(keys), "key").withColumns({"below": F.lag("n").over(by_size), "above": F.lead("n").over(by_size)})
     held = stored(held.where((100 * F.col("below") >= percent * F.col("n")) | (percent * F.col("above") <= 100 * F.col("n"))).select("key", "ref"))
     # Of shingles that the same sets share, one is enough.
     members = held.groupBy("key").agg(F.bit_xor("ref").alias("x"), F.bit_xor(F.xxhash64("ref")).alias("y"), F.count("*").alias("size"))
-    held = stored(held.join(members.groupBy("x", "y", "size").agg(F.min("key").alias("key")).select("key"), "key"))
-    buckets = held.count() // TILE_ROWS + 1
-    rows = held.join(sets.select("ref", "n", "group", "bits"), "ref").withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(buckets)))
+    return stored(held.join(members.groupBy("x", "y", "size").agg(F.min("key").alias("key")).select("key"), "key"))
+
+
+def _candidates(held: DataFrame, sets: DataFrame, percent: int, nearest: int | None = None) -> DataFrame:
+    """Pairs of sets of different groups that share a shingle and pass their tile."""
+    rows = held.join(sets.select("ref", "n", "group", "bits"), "ref")
+    rows = stored(rows.join(_joining(held.join(sets.select("ref", "group"), "ref")), "key"))
+    buckets = rows.count() // TILE_ROWS + 1
+    rows = rows.withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(buckets)))
     # Sets that are similar enough lie in the same band or in neighbouring ones.
     rows = rows.withColumn("band", F.floor(F.log("n") / math.log(100.1 / percent)))
     larger = rows.withColumn("side", F.lit(0))
@@ -223,7 +240,13 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     for side in (0, 1):
         own, every = F.array(F.pmod(F.xxhash64("ref"), f"parts{side}")), F.sequence(F.lit(0).cast("long"), F.col(f"parts{side}") - 1)
         cut = cut.withColumn(f"part{side}", F.explode(F.when(F.col("side") == side, own).otherwise(every)))
-    return cut.groupBy("bucket", "band", "part0", "part1").applyInPandas(lambda rows: pairs_in_tile(rows, percent), "a long, b long")
+    return cut.groupBy("bucket", "band", "part0", "part1").applyInPandas(lambda rows: pairs_in_tile(rows, percent, nearest), "a long, b long")
+
+
+def _grouped(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """``sets`` with their ``group``, the smallest set that each can reach over ``links``."""
+    roots = components(links).select(F.col("node").alias("ref"), "root")
+    return stored(sets.drop("group").join(roots, "ref", "left").withColumn("group", F.coalesce("root", "ref")).drop("root"))
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 4, percent: int = 85) -> DataFrame:
@@ -248,12 +271,14 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     heads = least.groupBy("which", "key").agg(F.min("ref").alias("b"))
     copies = least.join(heads, ["which", "key"]).where("ref != b").select(F.col("ref").alias("a"), "b")
     links = _similar(docs, sets, copies, words, percent)
-    roots = components(links).select(F.col("node").alias("ref"), "root")
-    grouped = stored(sets.join(roots, "ref", "left").withColumn("group", F.coalesce("root", "ref")).drop("root"))
-    links = links.union(_similar(docs, sets, _candidates(grouped, percent), words, percent))
-
-    roots = components(links).select(F.col("node").alias("ref"), "root")
-    rooted = sets.join(roots, "ref", "left").select("ref", "id", F.coalesce("root", "ref").alias("root"))
+    # Most links of a large group join what other links join too: first a few for each set, then all between groups that are left.
+    sets = _grouped(sets, links)
+    held = _shared(sets, percent)
+    links = links.union(_similar(docs, sets, _candidates(held, sets, percent, NEAREST), words, percent))
+    sets = _grouped(sets.drop("rare"), links)
+    links = links.union(_similar(docs, sets, _candidates(held, sets, percent), words, percent))
+
+    rooted = _grouped(sets.select("ref", "id"), links).withColumnRenamed("group", "root")
     members = rooted.join(rooted.groupBy("root").agg(F.min("id").alias("component_id")), "root").select("ref", "component_id")
     return rows.join(members, "ref", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
