@@ -14,8 +14,8 @@ chance is counted like any other, so results don't depend on it.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import reduce
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsekit.llm.frames import stored
+from lapsekit.llm.frames import record, stored
 
 # Signs that end a piece of text, and a byte that UTF-8 never holds in their place.
 ENDS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", b"\xff" * 10)
@@ -45,84 +45,95 @@ def holds(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return table[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
 
 
+def _word_hashes(lang: str, words: list[bytes]) -> np.ndarray:
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    return _pair_hash(hashes, np.uint64(xxhash.xxh3_64_intdigest(lang.encode())))
+
+
 def phrase_hashes(lang: str, phrases: list[list[bytes]]) -> np.ndarray:
     """The hashes under which words and pairs of a language stand in the table."""
-    seed = xxhash.xxh3_64_intdigest(lang.encode())
-    words = [[xxhash.xxh3_64_intdigest(w, seed) for w in p] for p in phrases]
-    first = np.array([w[0] for w in words], np.uint64)
-    second = np.array([w[-1] for w in words], np.uint64)
-    return np.where([len(w) > 1 for w in words], _pair_hash(first, second), first)
+    first, last = _word_hashes(lang, [p[0] for p in phrases]), _word_hashes(lang, [p[-1] for p in phrases])
+    return np.where([len(p) > 1 for p in phrases], _pair_hash(first, last), first)
+
+
+def _distinct(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct name stands once, and how often it occurs."""
+    order = np.argsort(names)
+    names = names[order]
+    edges = np.flatnonzero(np.r_[True, names[1:] != names[:-1]][:len(names)])
+    return order[edges], np.diff(edges, append=len(names))
 
 
-def count_phrases(tokens: list[bytes], lang: str, proposed: np.ndarray | None, before: np.ndarray | None, longest: int):
-    """Counts phrases in a row of words with ``END`` between pieces: yields lists of phrases and arrays of counts.
+def count_phrases(at: np.ndarray, words: list[bytes], lang: str, proposed: np.ndarray | None, before: np.ndarray | None, longest: int):
+    """Counts the phrases in a row of word numbers, with 0 between pieces: yields lists of phrases and their counts.
 
     With no table, all phrases up to ``longest`` words are counted. Otherwise
     those whose parts are all ``proposed``, but not what was already let in ``before``.
     """
-    codes: dict[bytes, int] = {END: 0}
-    fresh = count(1)
-    at = np.array([codes[t] if t in codes else codes.setdefault(t, next(fresh)) for t in tokens], np.int64)
-    words = list(codes)
-    seed = xxhash.xxh3_64_intdigest(lang.encode())
-    hashes = np.array([xxhash.xxh3_64_intdigest(w, seed) for w in words], np.uint64)
-
     if before is None:
         counts = np.bincount(at, minlength=len(words))
-        yield words[1:], counts[1:]
-    # The hash of the phrase that starts at each word, and whether there is one.
-    whole, parts = at > 0, [hashes[at]]
-    number = at
+        counts[0] = 0
+        seen = np.flatnonzero(counts)
+        yield [b"", *(words[i] for i in seen)], np.r_[counts.sum(), counts[seen]]
+    parts = _word_hashes(lang, words)[at]
+    whole, bits = at > 0, 21 if len(words) < 1 << 21 else 32
+    names = at
     for size in range(2, longest + 1):
-        left, right = parts[0][:-1], parts[0][1:]
-        whole = whole[:-1] & whole[1:]
-        if size == 2:
-            names = (number[:-1] << 32) | at[1:]
-        else:
-            names = (np.unique(names, return_inverse=True)[1][:-1] << 32) | at[2:]
-        let_in = whole
+        if size > 2 and bits > 21:
+            names = np.unique(names, return_inverse=True)[1]
+        names = (names[:-1] << bits) | at[size - 1:]
+        left, right = parts[:-1], parts[1:]
+        whole = let_in = whole[:-1] & whole[1:]
         if proposed is not None:
             let_in = whole & holds(proposed, left) & holds(proposed, right)
-            if before is not None:
-                let_in &= ~(holds(before, left) & holds(before, right))
+        if before is not None:
+            let_in &= ~(holds(before, left) & holds(before, right))
         starts = np.flatnonzero(let_in)
-        _, first, counts = np.unique(names[starts], return_index=True, return_counts=True)
-        first = starts[first]
-        columns = [[words[c] for c in at[first + i]] for i in range(size)]
-        yield list(map(b" ".join, zip(*columns))), counts
-        parts = [_pair_hash(left, right)]
+        first, counts = _distinct(names[starts])
+        for i in range(0, len(first), 50_000):
+            columns = at[starts[first[i:i + 50_000]][:, None] + np.arange(size)].T.tolist()
+            yield [b" ".join(p) for p in zip(*([words[c] for c in column] for column in columns))], counts[i:i + 50_000]
+        parts = _pair_hash(left, right)
+
 
+def phrase_counts(docs: DataFrame, longest: int, least: int, proposed: np.ndarray | None = None, before: np.ndarray | None = None) -> DataFrame:
+    """Exact counts of phrases in all ``docs`` (``lang``, ``bytes``), if ``least`` at least: ``lang``, ``phrase``, ``words`` and ``f``.
 
-def phrase_counts(docs: DataFrame, longest: int, proposed: np.ndarray | None = None, before: np.ndarray | None = None) -> DataFrame:
-    """Exact counts of phrases in all ``docs`` (``lang``, ``bytes``): ``lang``, ``phrase``, ``words`` and ``f``."""
+    An empty phrase stands for all words of a language, unless some were counted ``before``.
+    """
 
     def run(batches):
-        waiting: dict[str, list[bytes]] = {}
+        numbers: dict[bytes, int] = defaultdict(lambda: len(numbers))
+        waiting: dict[str, list[np.ndarray]] = {}
         held = 0
 
         def flush():
-            for lang, tokens in waiting.items():
-                for size, (phrases, counts) in enumerate(count_phrases(tokens, lang, proposed, before, longest), 1 + (before is not None)):
-                    for i in range(0, len(phrases), 100_000):
-                        part = pa.array(phrases[i:i + 100_000], pa.binary())
-                        yield pa.RecordBatch.from_arrays([
-                            pa.array([lang] * len(part)), part, pa.array(np.full(len(part), size, np.int32)), pa.array(counts[i:i + 100_000])],
-                            names=["lang", "phrase", "words", "f"])
+            words = list(numbers)
+            for lang, texts in waiting.items():
+                name = lang.encode() + b"\n"
+                for found, counts in count_phrases(np.concatenate(texts), words, lang, proposed, before, longest):
+                    yield record(["name", "f"], pa.array([name + p for p in found], pa.binary()), counts)
             waiting.clear()
+            numbers.clear()
 
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                numbers[END]
                 tokens = text.lower().translate(ENDS).replace(END, b" " + END + b" ").split()
-                waiting.setdefault(lang, []).extend([*tokens, END])
-                held += len(tokens) + 1
+                tokens.append(END)
+                waiting.setdefault(lang, []).append(np.fromiter(map(numbers.__getitem__, tokens), np.int64, len(tokens)))
+                held += len(tokens)
                 if held > WORDS_AT_ONCE:
                     yield from flush()
                     held = 0
         yield from flush()
 
-    counted = docs.select("lang", "bytes").mapInArrow(run, "lang string, phrase binary, words int, f long")
-    counted = counted.withColumn("phrase", F.col("phrase").cast("string"))
-    return counted.groupBy("lang", "phrase", "words").agg(F.sum("f").alias("f"))
+    # One column names the language and the phrase, which holds no line end, as very many rows are grouped by it.
+    counted = docs.select("lang", "bytes").mapInArrow(run, "name binary, f long").groupBy("name").agg(F.sum("f").alias("f"))
+    counted = counted.withColumn("name", F.col("name").cast("string")).where((F.col("f") >= least) | F.col("name").endswith("\n"))
+    phrase = F.substring_index("name", "\n", -1)
+    counted = counted.withColumns({"phrase": phrase, "lang": F.expr("left(name, length(name) - length(substring_index(name, '\n', -1)) - 1)")})
+    return counted.select("lang", "phrase", F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " "))).alias("words"), "f")
 
 
 def bit_table(phrases: DataFrame, known: np.ndarray | None = None) -> tuple[np.ndarray, int]:
@@ -142,7 +153,7 @@ def bit_table(phrases: DataFrame, known: np.ndarray | None = None) -> tuple[np.n
             yield pa.RecordBatch.from_arrays([pa.array([table.tobytes()]), pa.array([new])], names=["bits", "fresh"])
 
     # Few tasks, as each returns a whole table.
-    rows = phrases.where("words < 3").select("lang", F.col("phrase").cast("binary")).coalesce(4)
+    rows = phrases.where("words IN (1, 2)").select("lang", F.col("phrase").cast("binary")).coalesce(4)
     parts = rows.mapInArrow(mark, "bits binary, fresh long").collect()
     empty = np.zeros(TABLE_BITS // 8, np.uint8) if known is None else known
     return reduce(np.bitwise_or, (np.frombuffer(r.bits, np.uint8) for r in parts), empty), sum(r.fresh for r in parts)
@@ -155,16 +166,15 @@ def frequent_phrases(docs: DataFrame, least: int, sample_parts: int = 8, sample_
     them. Both only decide how much a pass counts, not what is found.
     """
     sample = docs.where(F.pmod(F.xxhash64("bytes"), F.lit(sample_parts)) == 0)
-    proposed, _ = bit_table(phrase_counts(sample, 2).where(F.col("f") >= sample_least))
-    counts = stored(phrase_counts(docs, LONGEST, proposed).where((F.col("f") >= least) | (F.col("words") == 1)))
-    totals = stored(counts.where("words = 1").groupBy("lang").agg(F.sum("f").alias("n")))
-    frequent = counts.where(F.col("f") >= least)
+    proposed, _ = bit_table(phrase_counts(sample, 2, sample_least))
+    counts = stored(phrase_counts(docs, LONGEST, least, proposed))
+    totals, frequent = counts.where("words = 0").select("lang", F.col("f").alias("n")), counts.where("words > 0")
     newest = frequent
     while True:
         wider, failures = bit_table(newest, proposed)
         if not failures:
             return frequent, totals
-        newest = stored(phrase_counts(docs, LONGEST, wider, proposed).where(F.col("f") >= least))
+        newest = stored(phrase_counts(docs, LONGEST, least, wider, proposed))
         frequent, proposed = frequent.union(newest), wider
 
 
