@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from lapsekit.config import AS_OF, SMALL_CATALOGUE, Settings
 from lapsekit.operators import activity, events, sampling
 from lapsekit.plans import features as plan
-from lapsekit.session import job_dir
+from lapsekit.session import full_path, job_dir
 from lapsekit.sources import Inputs
 
 USER = "user_primaryid"
@@ -239,6 +238,6 @@ def user_day_features(spark: SparkSession, tables_dir: str, settings: Settings =
 def build_scoring_rows(spark: SparkSession, tables_dir: str, settings: Settings = SMALL_CATALOGUE) -> DataFrame:
     """Latest feature row of each recently active cohort user, stored under its run date."""
     rows = plan.build_scoring_rows(Inputs.from_dir(spark, tables_dir), settings)
-    path = f"{job_dir(spark, 'scoring_rows', os.path.abspath(tables_dir), settings.with_as_of(AS_OF))}/as_of={settings.as_of}"
+    path = f"{job_dir(spark, 'scoring_rows', full_path(tables_dir), settings.with_as_of(AS_OF))}/as_of={settings.as_of}"
     rows.write.mode("overwrite").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

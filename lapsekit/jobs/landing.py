@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsekit.session import job_dir
+from lapsekit.session import full_path, job_dir
 from lapsekit.sources.landing import load_partitions, read_landed
 from lapsekit.sources.tables import read_beacon, table_path
 
@@ -17,6 +15,6 @@ def load_beacon_partitions(
 ) -> DataFrame:
     """Lands the beacon rows of ``days`` (default all) and reads them back."""
     beacon = read_beacon(spark, table_path(tables_dir, "beacon"))
-    target = table_dir or job_dir(spark, "beacon_landing", os.path.abspath(tables_dir))
+    target = table_dir or job_dir(spark, "beacon_landing", full_path(tables_dir))
     load_partitions(spark, beacon, target, days, resume)
     return read_landed(spark, target, days)

@@ -9,13 +9,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsekit.config import SMALL_CATALOGUE, Settings
-from lapsekit.session import job_dir
+from lapsekit.session import full_path, job_dir
 from lapsekit.sources.tables import read_thing_metadata, table_path
 from lapsekit.streaming import beacons as st
 
 
 def _dirs(spark: SparkSession, job: str, tables_dir: str, work_dir: str | None, *params) -> tuple[str, str]:
-    base = work_dir or job_dir(spark, job, os.path.abspath(tables_dir), *params)
+    base = work_dir or job_dir(spark, job, full_path(tables_dir), *params)
     return os.path.join(base, "output"), os.path.join(base, "checkpoint")
 
 

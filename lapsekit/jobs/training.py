@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import os
 
 from pyspark.ml import PipelineModel
@@ -18,7 +19,7 @@ from lapsekit.ml.features import (
 from lapsekit.ml.normality import shapiro_wilk
 from lapsekit.ml.pipeline import AdaptiveNormalizer
 from lapsekit.plans import training as plan
-from lapsekit.session import job_dir, path_exists
+from lapsekit.session import full_path, job_dir, path_exists
 from lapsekit.sources.files import read_csv, read_parquet_columns, write_csv, write_parquet_gzip
 from lapsekit.sources.tables import read_feature_rows, table_path
 
@@ -50,7 +51,7 @@ def label_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_csv_to_parquet(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Hands the modelling table over as CSV with a header, re-types it on
     read, stores it as gzip Parquet and reads back the 34 named columns."""
-    base = work_dir or job_dir(spark, "feature_handoff", os.path.abspath(tables_dir))
+    base = work_dir or job_dir(spark, "feature_handoff", full_path(tables_dir))
     write_csv(_table(spark, tables_dir), os.path.join(base, "csv"))
     typed = read_csv(spark, os.path.join(base, "csv"), schemas.MODEL_TABLE)
     write_parquet_gzip(typed, os.path.join(base, "parquet"))
@@ -193,7 +194,10 @@ def smote_enn_resample(spark: SparkSession, tables_dir: str, seed: int = 0) -> D
 
 
 def model_dir(spark: SparkSession, tables_dir: str, variant: str, settings: ModelSettings) -> str:
-    return job_dir(spark, f"model_{variant}", os.path.abspath(tables_dir), settings)
+    """Where a model is kept: named by its tables and by all settings that shape it. The run date
+    isn't one of them, so a model scores on later dates too."""
+    shaping = {k: v for k, v in dataclasses.asdict(settings).items() if k != "run_date"}
+    return job_dir(spark, f"model_{variant}", full_path(tables_dir), sorted(shaping.items()))
 
 
 def _train(spark, tables_dir, variant: str, settings: ModelSettings, output_dir: str | None = None):
@@ -256,3 +260,9 @@ def score_with_saved_model(spark: SparkSession, tables_dir: str, settings: Model
     model = saved_model(spark, tables_dir, settings)
     scores = plan.score_users(model, _table(spark, tables_dir), settings)
     return _write_predictions(spark, scores, os.path.join(base, f"saved_model_predictions/date={settings.run_date}"))
+
+
+def explain_user_scores(spark: SparkSession, tables_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
+    """Why each 'predict' row has its lapse score: the contribution of every
+    feature, by the saved model (trained now only if none was saved)."""
+    return plan.explain_users(saved_model(spark, tables_dir, settings), _table(spark, tables_dir))

@@ -45,6 +45,11 @@ def fingerprint(*parts: object) -> str:
     return hashlib.sha1(text.encode()).hexdigest()[:12]
 
 
+def full_path(path: str) -> str:
+    """``path`` spelled the same from every working folder; one that names its store (``s3a://...``) already is."""
+    return path.rstrip("/") if "://" in path or path.startswith("file:") else os.path.abspath(path)
+
+
 def job_dir(spark: SparkSession, job: str, *parts: object) -> str:
     return os.path.join(work_root(spark), job, fingerprint(*parts))
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from lapsekit import schemas
+from lapsekit.session import full_path
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -62,5 +63,5 @@ class Inputs:
             thing_metadata=read_thing_metadata(spark, table_path(tables_dir, "thing_metadata")),
             user_firsts=read_user_firsts(spark, table_path(tables_dir, "user_table_firsts")),
             user_sub_stats=read_user_sub_stats(spark, table_path(tables_dir, "user_table_sub_stats")),
-            source=os.path.abspath(tables_dir),
+            source=full_path(tables_dir),
         )
