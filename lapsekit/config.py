@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 AS_OF = dt.date(2024, 6, 1)
 
@@ -15,7 +15,8 @@ class Settings:
     ``as_of`` is the run date: only partitions strictly before it are read.
     ``top_n`` / ``first_top_n`` are the dense-rank cut-offs that make a brand
     "popular" for a day and a first brand "popular" for a sign-up day; they
-    depend on the catalogue size (20 and 10 for a full catalogue).
+    depend on the catalogue size (20 and 10 for a full catalogue). ``windows``
+    are the look-back lengths of the trailing measures, ascending; the modelling table always uses 7, 14 and 60 days.
     """
 
     as_of: dt.date = AS_OF
@@ -79,4 +80,3 @@ class ModelSettings:
     step_size: float = 0.3
     max_bins: int = 64
     run_date: dt.date = AS_OF
-    features: list[str] = field(default_factory=lambda: list(FEATURES))

@@ -98,12 +98,13 @@ def user_access_days(spark: SparkSession, tables_dir: str, settings: Settings =
     )
 
 
-def _daily(spark: SparkSession, tables_dir: str, settings: Settings) -> DataFrame:
-    return plan.daily_activity(Inputs.from_dir(spark, tables_dir), settings)
+def _daily(spark: SparkSession, tables_dir: str, settings: Settings, popular: bool = True) -> DataFrame:
+    return plan.daily_activity(Inputs.from_dir(spark, tables_dir), settings, popular)
 
 
-def _trailing(spark, tables_dir, settings, names: list[str], windows=(7, 14, 60)) -> DataFrame:
-    daily = _daily(spark, tables_dir, settings)
+def _trailing(spark, tables_dir, settings, names: list[str], longest_only: bool = False) -> DataFrame:
+    daily = _daily(spark, tables_dir, settings, popular="t20_plays" in names)
+    windows = settings.windows[-1:] if longest_only else settings.windows
     out = activity.trailing_features(daily, {n: names for n in windows})
     cols = [f"{m}_L{n}D" for m in names for n in windows]
     return out.select(*_key(), *cols)
@@ -157,22 +158,22 @@ def trailing_active_days(spark: SparkSession, tables_dir: str, settings: Setting
 
 def trailing_unique_recs(spark: SparkSession, tables_dir: str, settings: Settings = SMALL_CATALOGUE) -> DataFrame:
     """Distinct recommendation rules in the previous 60 days."""
-    return _trailing(spark, tables_dir, settings, ["unq_recs"], (60,))
+    return _trailing(spark, tables_dir, settings, ["unq_recs"], longest_only=True)
 
 
 def trailing_platform_counts(spark: SparkSession, tables_dir: str, settings: Settings = SMALL_CATALOGUE) -> DataFrame:
     """Distinct client platforms in the previous 60 days."""
-    return _trailing(spark, tables_dir, settings, ["platforms"], (60,))
+    return _trailing(spark, tables_dir, settings, ["platforms"], longest_only=True)
 
 
 def trailing_active_weeks(spark: SparkSession, tables_dir: str, settings: Settings = SMALL_CATALOGUE) -> DataFrame:
     """Distinct Monday weeks with activity in the previous 60 days."""
-    return _trailing(spark, tables_dir, settings, ["weeks_accessed"], (60,))
+    return _trailing(spark, tables_dir, settings, ["weeks_accessed"], longest_only=True)
 
 
 def trailing_mean_hour(spark: SparkSession, tables_dir: str, settings: Settings = SMALL_CATALOGUE) -> DataFrame:
     """Mean event hour over the previous 60 days."""
-    return _trailing(spark, tables_dir, settings, ["avg_hour"], (60,))
+    return _trailing(spark, tables_dir, settings, ["avg_hour"], longest_only=True)
 
 
 # Look-back lengths for the by-window job: a short, a monthly and a quarterly window.
@@ -190,7 +191,7 @@ def trailing_features_by_window(
 ) -> DataFrame:
     """The main trailing measures for any list of window lengths, one row per
     (user, day, window)."""
-    daily = _daily(spark, tables_dir, settings)
+    daily = _daily(spark, tables_dir, settings, popular=False)
     wide = activity.trailing_features(daily, {n: list(_BY_WINDOW.values()) for n in windows})
     per_window = F.array(*[
         F.struct(

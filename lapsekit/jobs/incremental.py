@@ -7,12 +7,11 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lapsekit.config import SMALL_CATALOGUE, Settings
 from lapsekit.operators.labels import inactivity_labels as label_rows
 from lapsekit.plans import features as plan
-from lapsekit.plans.incremental import UserLogTable, run_days
+from lapsekit.plans.incremental import RollupTable, UserTable, run_days
 from lapsekit.session import job_dir
 from lapsekit.sources import Inputs
 
@@ -27,30 +26,30 @@ LABEL_COLUMNS = [USER, "access_date", "max_access", "days_last_access", "churn_s
                  "month_access_date", "days_first_access"]
 
 
-def _feature_rows(inputs: Inputs, s: Settings, users, brand_days) -> DataFrame:
-    feats, _ = plan.user_day_features_with_state(inputs, s, users, brand_days)
-    return feats.withColumnRenamed("day", "access_date").select(*plan.USER_DAY_COLUMNS)
+def _feature_rows(inputs: Inputs, s: Settings, daily: DataFrame, users: DataFrame | None) -> DataFrame:
+    rows = plan.user_day_table(plan.cohort_activity(inputs, s, daily, users), s)
+    return plan.fill_undefined(rows, s).withColumnRenamed("day", "access_date").select(*plan.USER_DAY_COLUMNS)
 
 
-def _label_rows(inputs: Inputs, s: Settings, users, brand_days) -> DataFrame:
-    from lapsekit.operators import events
-
-    valid = events.complete_valid_events(inputs.beacon, s.as_of)
-    user_days = valid.select(USER, "day").distinct()
+def _label_rows(inputs: Inputs, s: Settings, daily: DataFrame, users: DataFrame | None) -> DataFrame:
     members = plan.cohort(inputs, s).select(USER, "date_first_login")
     if users is not None:
-        members = members.join(users.select(USER), USER, "left_semi")
-        user_days = user_days.join(users.select(USER), USER, "left_semi")
-    out = label_rows(members.join(user_days, USER, "left"), s.as_of, s.horizon_days)
+        members = members.join(users, USER, "left_semi")
+    out = label_rows(members.join(daily.select(USER, "day"), USER, "left"), s.as_of, s.horizon_days)
     return out.withColumnRenamed("day", "access_date").select(*LABEL_COLUMNS)
 
 
+def stored_rollup(spark: SparkSession, inputs: Inputs, settings: Settings, work_dir: str | None = None) -> RollupTable:
+    """The stored (user, day) rollup of these tables, which all jobs with the same popularity rule share."""
+    shared = job_dir(spark, "user_day_rollup", inputs.source, settings.top_n, settings.play_action)
+    return RollupTable(spark, os.path.join(work_dir, "rollup") if work_dir else shared)
+
+
 def _run(spark, tables_dir, settings, name, rows_fn, columns, start, end, work_dir) -> DataFrame:
     inputs = Inputs.from_dir(spark, tables_dir)
-    path = work_dir or job_dir(spark, name, inputs.source, settings, start)
-    table = UserLogTable(spark, path, [USER, "access_date"])
-    run_days(spark, inputs, settings, table, rows_fn, start, end)
-    return table.current(columns)
+    table = UserTable(spark, work_dir or job_dir(spark, name, inputs.source, settings, start))
+    run_days(inputs, settings, table, stored_rollup(spark, inputs, settings, work_dir), rows_fn, start, end)
+    return table.merged().select(*columns)
 
 
 def incremental_user_day_features(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lapsekit import schemas
 from lapsekit.config import SMALL_CATALOGUE, Settings
+from lapsekit.jobs.incremental import stored_rollup
 from lapsekit.plans import features as plan
 from lapsekit.session import job_dir
 from lapsekit.sources import Inputs
@@ -52,16 +53,19 @@ def backfill_training_sets(
 ) -> DataFrame:
     """Rebuilds the modelling table for each past run date.
 
+    All dates share one stored (user, day) rollup, so the events are read once.
     Each date is one job writing one ``as_of=`` partition of a Parquet table
     with dynamic partition overwrite, so rerunning a date replaces only that
-    partition. Events on or after a date are pruned at the scan. The user
+    partition. The user
     tables are one current snapshot, used as they are for every date.
     """
     dates = as_of_dates or BACKFILL_DATES
     inputs = Inputs.from_dir(spark, tables_dir)
     path = output_dir or job_dir(spark, "training_set_backfill", inputs.source, settings)
+    rollup = stored_rollup(spark, inputs, settings, output_dir and f"{output_dir}_work")
+    rollup.add_days(inputs, settings, max(dates) - dt.timedelta(days=1))
     for as_of in dates:
-        table = plan.build_training_set(inputs, settings.with_as_of(as_of))
+        table = plan.build_training_set(inputs, settings.with_as_of(as_of), rollup.before(as_of))
         table = table.withColumn("as_of", F.lit(as_of.isoformat()))
         (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("as_of").parquet(path))

@@ -38,26 +38,17 @@ def popularity(clean: DataFrame, s: Settings) -> DataFrame:
     return events.daily_brand_popularity(clean, s.top_n, s.play_action)
 
 
-def flagged_events(
-    inputs: Inputs, s: Settings, users: DataFrame | None = None, brand_days: DataFrame | None = None
-) -> DataFrame:
-    """Clean events with the popular-brand flag of their own day.
-
-    Popularity is always that of all valid users; ``brand_days`` supplies a
-    stored popularity table instead of recomputing it, and ``users`` limits
-    the events returned to those users (a semi-join, after popularity)."""
+def flagged_events(inputs: Inputs, s: Settings) -> DataFrame:
+    """Clean events with the popular-brand flag of their own day; popularity is that of all valid users."""
     clean = clean_events(inputs, s)
-    pop = popularity(clean, s) if brand_days is None else brand_days
-    if users is not None:
-        clean = clean.join(users.select(USER), USER, "left_semi")
-    return events.flag_popular_plays(clean, pop)
+    return events.flag_popular_plays(clean, popularity(clean, s))
 
 
-def daily_activity(
-    inputs: Inputs, s: Settings, users: DataFrame | None = None, brand_days: DataFrame | None = None
-) -> DataFrame:
-    """The (user, day) rollup over all valid users (or only ``users``)."""
-    return activity.user_day_rollup(flagged_events(inputs, s, users, brand_days), s.play_action)
+def daily_activity(inputs: Inputs, s: Settings, popular: bool = True) -> DataFrame:
+    """The (user, day) rollup over all valid users. Without ``popular``, plays
+    of popular brands aren't told apart, which saves a second pass over the events."""
+    flagged = flagged_events(inputs, s) if popular else clean_events(inputs, s).withColumn("top_flag", F.lit(None).cast("int"))
+    return activity.user_day_rollup(flagged, s.play_action)
 
 
 def cohort(inputs: Inputs, s: Settings) -> DataFrame:
@@ -104,14 +95,10 @@ def fill_undefined(df: DataFrame, s: Settings) -> DataFrame:
     return df.withColumns(fills)
 
 
-def user_day_features_with_state(
-    inputs: Inputs, s: Settings, users: DataFrame | None = None, brand_days: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """(feature rows with ``day`` and ``max_access``, the daily rollup),
-    optionally for ``users`` only."""
-    daily = daily_activity(inputs, s, users, brand_days)
-    rows = cohort_activity(inputs, s, daily, users)
-    return fill_undefined(user_day_table(rows, s), s), daily
+def user_day_features_with_state(inputs: Inputs, s: Settings, daily: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(feature rows with ``day`` and ``max_access``, the daily rollup); a stored rollup saves reading the events."""
+    daily = daily_activity(inputs, s) if daily is None else daily
+    return fill_undefined(user_day_table(cohort_activity(inputs, s, daily), s), s), daily
 
 
 def user_day_features(inputs: Inputs, s: Settings) -> DataFrame:
@@ -120,10 +107,10 @@ def user_day_features(inputs: Inputs, s: Settings) -> DataFrame:
     return feats.withColumnRenamed("day", "access_date").select(*USER_DAY_COLUMNS)
 
 
-def build_training_set(inputs: Inputs, s: Settings) -> DataFrame:
+def build_training_set(inputs: Inputs, s: Settings, daily: DataFrame | None = None) -> DataFrame:
     """The 34-column modelling table: 'train' rows on sampled days, every
     lapse row, and each 'predict' user's latest row; ids blanked on 'train'."""
-    feats, daily = user_day_features_with_state(inputs, s)
+    feats, daily = user_day_features_with_state(inputs, s, daily)
     marked = labels.mark_sampled_days(feats, sampled_days(inputs, s, daily))
     kept = labels.mask_training_ids(labels.select_training_rows(marked))
     return kept.select(*ID_COLUMNS, *FEATURES)

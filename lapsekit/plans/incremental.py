@@ -1,6 +1,9 @@
-"""Daily incremental maintenance of per-user-day tables.
+"""Tables kept current by daily runs.
 
-A run for day t (as_of = t + 1) only recomputes users whose rows can change:
+The (user, day) rollup of the event log is stored by day: a daily run reads
+the events of one new day, adds their rollup and never reads them again. User
+tables are then worked out from the stored rollup, for users whose rows can
+change when the run date moves on by day t:
 
 * users with an event on day t (new row; the previous last day's label and
   the user's latest day move),
@@ -10,16 +13,13 @@ A run for day t (as_of = t + 1) only recomputes users whose rows can change:
   changes.
 
 Every other user's rows are provably unchanged: their trailing windows only
-look back, their next access day has not moved, and past partitions are
-complete. Rows are kept in a log partitioned by ``run_day``: a run writes
-the full current rows of each recomputed user, or a tombstone for a user
-who left the cohort, and readers take each user's latest run. Rerunning a
-day overwrites its partition with the same content; a progress table lets a
-stopped series resume at the first unfinished day.
+look back, their next access day has not moved, and past days are complete.
+Batches are merged once there are many, so readers never face a long log.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import os
 from collections.abc import Callable
@@ -28,111 +28,122 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsekit.config import Settings
-from lapsekit.operators import events
 from lapsekit.plans import features as plan
 from lapsekit.session import path_exists
 from lapsekit.sources import Inputs
 
 USER = "user_primaryid"
+ONE_DAY = dt.timedelta(days=1)
 
-RowsFn = Callable[[Inputs, Settings, DataFrame | None, DataFrame | None], DataFrame]
+# Batches in a generation before they are merged into the next.
+MERGE_AFTER = 30
 
+RowsFn = Callable[[Inputs, Settings, DataFrame, DataFrame | None], DataFrame]
 
-def _day_events(inputs: Inputs, day: dt.date) -> DataFrame:
-    valid = events.complete_valid_events(inputs.beacon, day + dt.timedelta(days=1))
-    return valid.filter(F.col("datepartition") == F.lit(day.isoformat()))
 
+class BatchTable:
+    """A table that grows by one batch a day, in generations.
 
-def brand_day_table(inputs: Inputs, s: Settings, day: dt.date | None = None) -> DataFrame:
-    """Daily brand popularity of all days before as_of, or of one day."""
-    clean = plan.clean_events(inputs, s)
-    if day is not None:
-        clean = clean.filter(F.col("datepartition") == F.lit(day.isoformat()))
-    return plan.popularity(clean, s)
+    A batch counts once the progress log names it, so a stopped run leaves
+    nothing behind that is read, and a rerun replaces its own batch. Merging
+    writes all current rows as the first batch of a new generation; the files
+    of earlier generations are no longer read and can be dropped at any time.
+    """
 
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        self.progress_path = os.path.join(path, "progress")
+
+    def _log(self) -> list[tuple[int, str]]:
+        if not path_exists(self.spark, self.progress_path):
+            return []
+        return sorted({(r["generation"], r["day"]) for r in self.spark.read.parquet(self.progress_path).collect()})
+
+    def completed(self) -> set[str]:
+        return {day for _, day in self._log()}
+
+    def _write(self, rows: DataFrame, generation: int, day: str) -> None:
+        rows.write.mode("overwrite").parquet(self._batch(generation, day))
+        mark = self.spark.createDataFrame([(generation, day)], "generation int, day string").coalesce(1)
+        mark.write.mode("append").parquet(self.progress_path)
+
+    def _batch(self, generation: int, day: str) -> str:
+        return os.path.join(self.path, f"rows/generation={generation}/day={day}")
+
+    def write(self, rows: DataFrame, day: dt.date) -> None:
+        log = self._log()
+        generation = log[-1][0] if log else 0
+        self._write(rows.withColumn("_day", F.lit(day.isoformat())), generation, day.isoformat())
+        if sum(g == generation for g, _ in log) >= MERGE_AFTER:
+            self._write(self.merged().repartition(USER).sortWithinPartitions(USER), generation + 1, day.isoformat())
+
+    def batches(self) -> DataFrame:
+        """All rows of the current generation, with the ``_day`` of their run."""
+        log = self._log()
+        return self.spark.read.parquet(*[self._batch(g, day) for g, day in log if g == log[-1][0]])
+
+    def merged(self) -> DataFrame:
+        return self.batches()
+
+
+class RollupTable(BatchTable):
+    """The (user, day) rollup of the event log; every event day is read once."""
+
+    def add_days(self, inputs: Inputs, s: Settings, last: dt.date) -> None:
+        """Adds what is missing up to ``last``: all earlier days at first, afterwards those since the latest."""
+        done = self.completed()
+        if done and max(done) >= last.isoformat():
+            return
+        day = F.col("datepartition")
+        new = inputs.beacon.filter(day <= last.isoformat())
+        new = new.filter(day > max(done)) if done else new
+        upto = s.with_as_of(last + ONE_DAY)
+        self.write(plan.daily_activity(dataclasses.replace(inputs, beacon=new), upto), last)
 
-def changed_users(inputs: Inputs, s: Settings, day: dt.date) -> DataFrame:
+    def before(self, as_of: dt.date) -> DataFrame:
+        return self.batches().drop("_day").filter(F.col("day") < F.lit(as_of))
+
+
+class UserTable(BatchTable):
+    """A table whose rows are replaced a user at a time."""
+
+    def replace(self, rows: DataFrame, users: DataFrame, day: dt.date) -> None:
+        """Replaces the rows of ``users``; those without rows get a tombstone."""
+        gone = users.select(USER).join(rows.select(USER).distinct(), USER, "left_anti").select(USER, F.lit(True).alias("_gone"))
+        self.write(rows.withColumn("_gone", F.lit(False)).unionByName(gone, allowMissingColumns=True), day)
+
+    def merged(self) -> DataFrame:
+        """Each user's rows from the latest run that touched the user."""
+        rows = self.batches()
+        latest = rows.groupBy(USER).agg(F.max("_day").alias("_day"))
+        return rows.join(latest, [USER, "_day"]).filter(~F.col("_gone"))
+
+
+def changed_users(inputs: Inputs, s: Settings, day: dt.date, daily: DataFrame) -> DataFrame:
     """Users whose rows can change when as_of moves from ``day`` to the next day."""
-    before, after = s.with_as_of(day), s.with_as_of(day + dt.timedelta(days=1))
-    active = _day_events(inputs, day).select(USER)
-    boundary = _day_events(inputs, day - dt.timedelta(days=s.horizon_days)).select(USER)
+    before, after = s.with_as_of(day), s.with_as_of(day + ONE_DAY)
+    seen = daily.filter(F.col("day").isin(day, day - dt.timedelta(days=s.horizon_days))).select(USER)
     old = plan.cohort(inputs, before).select(USER, F.col("first_brand_ranking_indicator").alias("_old"))
     new = plan.cohort(inputs, after).select(USER, F.col("first_brand_ranking_indicator").alias("_new"))
     moved = old.join(new, USER, "full").filter(~F.col("_old").eqNullSafe(F.col("_new"))).select(USER)
-    return active.unionByName(boundary).unionByName(moved).distinct()
+    return seen.unionByName(moved).distinct()
 
 
-class UserLogTable:
-    """A table whose rows are replaced a user at a time, as a log of runs."""
-
-    def __init__(self, spark: SparkSession, path: str, key: list[str]):
-        self.spark, self.path, self.key = spark, path, key
-        self.rows_path = os.path.join(path, "rows")
-        self.brand_path = os.path.join(path, "brand_days")
-        self.progress_path = os.path.join(path, "progress")
-
-    def completed(self) -> set[str]:
-        if not path_exists(self.spark, self.progress_path):
-            return set()
-        return {r["run_day"] for r in self.spark.read.parquet(self.progress_path).collect()}
-
-    def mark(self, run_day: dt.date) -> None:
-        done = self.spark.createDataFrame([(run_day.isoformat(),)], "run_day string")
-        done.write.mode("append").parquet(self.progress_path)
-
-    def write_run(self, rows: DataFrame, users: DataFrame, run_day: dt.date) -> None:
-        """Replaces the rows of ``users`` as of ``run_day``; users without
-        rows get a tombstone."""
-        tomb = users.select(USER).join(rows.select(USER).distinct(), USER, "left_anti")
-        tomb = tomb.select(USER, F.lit(True).alias("_deleted"))
-        live = rows.withColumn("_deleted", F.lit(False))
-        out = live.unionByName(tomb, allowMissingColumns=True)
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .parquet(os.path.join(self.rows_path, f"run_day={run_day.isoformat()}")))
-
-    def write_brand_days(self, table: DataFrame) -> None:
-        (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(self.brand_path))
-
-    def brand_days(self) -> DataFrame:
-        return self.spark.read.parquet(self.brand_path)
-
-    def current(self, columns: list[str]) -> DataFrame:
-        """Each user's rows from the latest run that touched the user."""
-        done = sorted(self.completed())
-        log = self.spark.read.parquet(self.rows_path).filter(F.col("run_day").cast("string").isin(*done))
-        latest = log.groupBy(USER).agg(F.max("run_day").alias("run_day"))
-        rows = log.join(latest, [USER, "run_day"]).filter(~F.col("_deleted"))
-        return rows.select(*columns)
-
-
-def run_days(
-    spark: SparkSession,
-    inputs: Inputs,
-    s: Settings,
-    table: UserLogTable,
-    rows_fn: RowsFn,
-    start: dt.date,
-    end: dt.date,
-) -> None:
-    """Bootstraps the table as of ``start`` (all users), then runs each day
-    from ``start`` to ``end``; days already completed are skipped."""
+def run_days(inputs: Inputs, s: Settings, table: UserTable, rollup: RollupTable, rows_fn: RowsFn, start: dt.date, end: dt.date) -> None:
+    """Builds the table as of ``start`` (all users), then runs each day from
+    ``start`` to ``end``; days already completed are skipped."""
     done = table.completed()
-    base_day = start - dt.timedelta(days=1)
-    if base_day.isoformat() not in done:
+    if (start - ONE_DAY).isoformat() not in done:
         base = s.with_as_of(start)
-        table.write_brand_days(brand_day_table(inputs, base))
-        everyone = plan.cohort(inputs, base).select(USER)
-        table.write_run(rows_fn(inputs, base, None, table.brand_days()), everyone, base_day)
-        table.mark(base_day)
+        rollup.add_days(inputs, s, start - ONE_DAY)
+        table.replace(rows_fn(inputs, base, rollup.before(start), None), plan.cohort(inputs, base), start - ONE_DAY)
     day = start
     while day <= end:
         if day.isoformat() not in done:
-            after = s.with_as_of(day + dt.timedelta(days=1))
-            table.write_brand_days(brand_day_table(inputs, after, day))
-            users = changed_users(inputs, s, day).persist()
-            rows = rows_fn(inputs, after, users, table.brand_days())
-            table.write_run(rows, users, day)
+            rollup.add_days(inputs, s, day)
+            daily = rollup.before(day + ONE_DAY)
+            users = changed_users(inputs, s, day, daily).persist()
+            rows = rows_fn(inputs, s.with_as_of(day + ONE_DAY), daily.join(users, USER, "left_semi"), users)
+            table.replace(rows, users, day)
             users.unpersist()
-            table.mark(day)
-        day += dt.timedelta(days=1)
+        day += ONE_DAY
