@@ -30,7 +30,7 @@ from lapsekit.session import broadcast_if_small
 
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 LEAST_HASHES = 3
-BITS = 2048
+BITS = 1024
 COUNTERS = 1 << 20
 TILE_ROWS = 16_384
 PAIRS_AT_ONCE = 1 << 16
@@ -145,6 +145,31 @@ def _signatures(docs: DataFrame, words: int, percent: int, levels: np.ndarray) -
     return docs.mapInArrow(sign, schema(docs.schema["id"].dataType, "id", columns))
 
 
+def can_be_similar(n_a: np.ndarray, n_b: np.ndarray, bits_a: np.ndarray, bits_b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets of these sizes and bitmaps can share enough: each differing bit is a shingle that only one has."""
+    total = n_a + n_b
+    overlap = np.minimum((total - np.bitwise_count(bits_a ^ bits_b).sum(axis=1, dtype=np.int64)) // 2, np.minimum(n_a, n_b))
+    return (100 + percent) * overlap >= percent * total
+
+
+def _bitmaps(column) -> np.ndarray:
+    return np.frombuffer(b"".join(column), np.uint64).reshape(-1, BITS // 64)
+
+
+def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the ``pairs`` that sizes and bitmaps don't rule out."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("ref").alias(side), F.col("n").alias(f"n_{side}"), F.col("bits").alias(f"bits_{side}")), side)
+
+    def sift(batches):
+        for batch in batches:
+            a, b, n_a, n_b = (batch.column(i) for i in range(4))
+            good = can_be_similar(n_a.to_numpy(), n_b.to_numpy(), _bitmaps(batch.column(4).to_pylist()), _bitmaps(batch.column(5).to_pylist()), percent)
+            yield record(["a", "b"], a.filter(pa.array(good)), b.filter(pa.array(good)))
+
+    return pairs.select("a", "b", "n_a", "n_b", "bits_a", "bits_b").mapInArrow(sift, "a long, b long")
+
+
 def _similar(docs: DataFrame, sets: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the ``pairs`` (``a``, ``b``) of sets whose intersection is large enough, from the texts."""
     pairs = stored(pairs.distinct())
@@ -183,7 +208,7 @@ def pairs_in_tile(rows: pd.DataFrame, percent: int, nearest: int | None = None)
     left, right = rows[rows["side"] == 0], rows[rows["side"] == 1]
     first = np.searchsorted(right["place"], left["low"])
     count = np.searchsorted(right["place"], left["place"], side="right") - first
-    bits = [np.frombuffer(b"".join(x["bits"]), np.uint64).reshape(-1, BITS // 64) for x in (left, right)]
+    bits = [_bitmaps(x["bits"]) for x in (left, right)]
     n, ref, group = ([x[c].to_numpy() for x in (left, right)] for c in ("n", "ref", "group"))
     found = [np.zeros((0, 2), np.int64)]
     ends = np.cumsum(count)
@@ -193,12 +218,10 @@ def pairs_in_tile(rows: pd.DataFrame, percent: int, nearest: int | None = None)
         y = first[x] + pair - (ends[x] - count[x])
         keep = (group[0][x] != group[1][y]) & ((n[0][x] > n[1][y]) | (ref[0][x] > ref[1][y]))
         x, y = x[keep], y[keep]
-        apart = np.bitwise_count(bits[0][x] ^ bits[1][y]).sum(axis=1, dtype=np.int64)
-        total = n[0][x] + n[1][y]
-        keep = (100 + percent) * ((total - apart) // 2) >= percent * total
-        x, y, apart = x[keep], y[keep], apart[keep]
+        keep = can_be_similar(n[0][x], n[1][y], bits[0][x], bits[1][y], percent)
+        x, y = x[keep], y[keep]
         if nearest:
-            order = np.lexsort((apart, x))
+            order = np.lexsort((np.bitwise_count(bits[0][x] ^ bits[1][y]).sum(axis=1), x))
             order = order[np.arange(len(x)) - np.searchsorted(x[order], x[order]) < nearest]
             x, y = x[order], y[order]
         found.append(np.unique(np.stack([ref[0][x], ref[1][y]], axis=1), axis=0))
@@ -211,9 +234,9 @@ def _joining(keys: DataFrame) -> DataFrame:
     return keys.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
 
 
-def _shared(sets: DataFrame, percent: int) -> DataFrame:
+def _shared(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """The sets (``ref``) that share one of their rarest shingles (``key``) with one of another group and of similar size."""
-    keys = sets.select(F.explode("rare").alias("key"), "ref", "n", "group")
+    keys = sets.select("ref", "n", "rare").join(groups, "ref").select(F.explode("rare").alias("key"), "ref", "n", "group")
     by_size = Window.partitionBy("key").orderBy("n", "ref")
     held = keys.drop("group").join(_joining(keys), "key").withColumns({"below": F.lag("n").over(by_size), "above": F.lead("n").over(by_size)})
     held = stored(held.where((100 * F.col("below") >= percent * F.col("n")) | (percent * F.col("above") <= 100 * F.col("n"))).select("key", "ref"))
@@ -222,10 +245,10 @@ def _shared(sets: DataFrame, percent: int) -> DataFrame:
     return stored(held.join(members.groupBy("x", "y", "size").agg(F.min("key").alias("key")).select("key"), "key"))
 
 
-def _candidates(held: DataFrame, sets: DataFrame, percent: int, nearest: int | None = None) -> DataFrame:
+def _candidates(held: DataFrame, sets: DataFrame, groups: DataFrame, percent: int, nearest: int | None = None) -> DataFrame:
     """Pairs of sets of different groups that share a shingle and pass their tile."""
-    rows = held.join(sets.select("ref", "n", "group", "bits"), "ref")
-    rows = stored(rows.join(_joining(held.join(sets.select("ref", "group"), "ref")), "key"))
+    rows = held.join(groups, "ref")
+    rows = stored(rows.join(_joining(rows), "key").select("key", "ref", "group").join(sets.select("ref", "n", "bits"), "ref"))
     buckets = rows.count() // TILE_ROWS + 1
     rows = rows.withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(buckets)))
     # Sets that are similar enough lie in the same band or in neighbouring ones.
@@ -243,10 +266,10 @@ def _candidates(held: DataFrame, sets: DataFrame, percent: int, nearest: int | N
     return cut.groupBy("bucket", "band", "part0", "part1").applyInPandas(lambda rows: pairs_in_tile(rows, percent, nearest), "a long, b long")
 
 
-def _grouped(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """``sets`` with their ``group``, the smallest set that each can reach over ``links``."""
+def _groups(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """Each set's ``group``, the smallest set that it can reach over ``links``."""
     roots = components(links).select(F.col("node").alias("ref"), "root")
-    return stored(sets.drop("group").join(roots, "ref", "left").withColumn("group", F.coalesce("root", "ref")).drop("root"))
+    return stored(sets.select("ref").join(roots, "ref", "left").select("ref", F.coalesce("root", "ref").alias("group")))
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 4, percent: int = 85) -> DataFrame:
@@ -270,15 +293,15 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     least = sets.select("ref", F.posexplode("least").alias("which", "key"))
     heads = least.groupBy("which", "key").agg(F.min("ref").alias("b"))
     copies = least.join(heads, ["which", "key"]).where("ref != b").select(F.col("ref").alias("a"), "b")
-    links = _similar(docs, sets, copies, words, percent)
+    links = _similar(docs, sets, _possible(copies.distinct(), sets, percent), words, percent)
     # Most links of a large group join what other links join too: first a few for each set, then all between groups that are left.
-    sets = _grouped(sets, links)
-    held = _shared(sets, percent)
-    links = links.union(_similar(docs, sets, _candidates(held, sets, percent, NEAREST), words, percent))
-    sets = _grouped(sets.drop("rare"), links)
-    links = links.union(_similar(docs, sets, _candidates(held, sets, percent), words, percent))
+    groups = _groups(sets, links)
+    held = _shared(sets, groups, percent)
+    links = links.union(_similar(docs, sets, _candidates(held, sets, groups, percent, NEAREST), words, percent))
+    groups = _groups(sets, links)
+    links = links.union(_similar(docs, sets, _candidates(held, sets, groups, percent), words, percent))
 
-    rooted = _grouped(sets.select("ref", "id"), links).withColumnRenamed("group", "root")
+    rooted = sets.select("ref", "id").join(_groups(sets, links), "ref").withColumnRenamed("group", "root")
     members = rooted.join(rooted.groupBy("root").agg(F.min("id").alias("component_id")), "root").select("ref", "component_id")
     return rows.join(members, "ref", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
