@@ -89,9 +89,9 @@ def shingle_set(text: bytes | None, words: int) -> np.ndarray:
     return runs[np.r_[True, runs[1:] != runs[:-1]]]
 
 
-def bitmap(shingles: np.ndarray) -> np.ndarray:
-    """Bit i tells whether an odd number of the shingles hash to it."""
-    counts = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % BITS, minlength=BITS)
+def bitmap(shingles: np.ndarray, bits: int = BITS) -> np.ndarray:
+    """Bit i tells whether an odd number of the shingles hash to it; ``bits`` is a power of two."""
+    counts = np.bincount((shingles >> np.uint64(36)).astype(np.int64) % bits, minlength=bits)
     return np.packbits((counts & 1).astype(np.uint8)).view(np.uint64)
 
 
@@ -121,12 +121,12 @@ def shingle_levels(texts: DataFrame, words: int) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, words: int, percent: int, levels: np.ndarray) -> DataFrame:
-    """Per row: its ``id``, a hash of the ``text``, and of its set the digest ``ref``, size ``n``, least hashes, rarest shingles and bitmap."""
+    """Per row: its ``id``, a hash of the ``text``, and of its set the digest ``ref``, size ``n``, least hashes, rarest shingles, a bitmap and one as wide as the set is large."""
     factors = [SPREAD ** np.uint64(2 * i + 1) for i in range(1, LEAST_HASHES + 1)]
 
     def sign(batches):
         for batch in batches:
-            refs, sizes, least, rare, bits = [], [], [], [], []
+            refs, sizes, least, rare, bits, wide = [], [], [], [], [], []
             for text in batch.column(2).to_pylist():
                 found = shingle_set(text, words)
                 refs.append(xxhash.xxh3_64_intdigest(found.tobytes()))
@@ -137,11 +137,12 @@ def _signatures(docs: DataFrame, words: int, percent: int, levels: np.ndarray) -
                 order = np.lexsort((found, levels[_places(found)]))[:len(found) - shared + 1]
                 rare.append(found[order].view(np.int64))
                 bits.append(bitmap(found).tobytes())
-            yield record(["id", "text", "ref", "n", "least", "rare", "bits"], batch.column(0), batch.column(1), np.array(refs, np.uint64).view(np.int64),
+                wide.append(bitmap(found, max(BITS, 1 << (2 * len(found)).bit_length())).tobytes())
+            yield record(["id", "text", "ref", "n", "least", "rare", "bits", "wide"], batch.column(0), batch.column(1), np.array(refs, np.uint64).view(np.int64),
                          np.array(sizes, np.int64), pa.array([np.array(x, np.uint64).view(np.int64) for x in least], pa.list_(pa.int64())),
-                         pa.array(rare, pa.list_(pa.int64())), pa.array(bits, pa.binary()))
+                         pa.array(rare, pa.list_(pa.int64())), pa.array(bits, pa.binary()), pa.array(wide, pa.binary()))
 
-    columns = "text long, ref long, n long, least array<long>, rare array<long>, bits binary"
+    columns = "text long, ref long, n long, least array<long>, rare array<long>, bits binary, wide binary"
     return docs.mapInArrow(sign, schema(docs.schema["id"].dataType, "id", columns))
 
 
@@ -156,23 +157,34 @@ def _bitmaps(column) -> np.ndarray:
     return np.frombuffer(b"".join(column), np.uint64).reshape(-1, BITS // 64)
 
 
+def differing(a: bytes, b: bytes) -> int:
+    """How many bits of two bitmaps differ; the wider one is folded to the other's width."""
+    a, b = sorted((np.frombuffer(x, np.uint64) for x in (a, b)), key=len)
+    while len(b) > len(a):
+        b = b[:len(b) // 2] ^ b[len(b) // 2:]
+    return int(np.bitwise_count(a ^ b).sum())
+
+
 def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the ``pairs`` that sizes and bitmaps don't rule out."""
+    """Those of the ``pairs`` that sizes and wide bitmaps, far smaller than the sets, don't rule out."""
     for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("ref").alias(side), F.col("n").alias(f"n_{side}"), F.col("bits").alias(f"bits_{side}")), side)
+        pairs = pairs.join(sets.select(F.col("ref").alias(side), F.col("n").alias(f"n_{side}"), F.col("wide").alias(f"wide_{side}")), side)
 
     def sift(batches):
         for batch in batches:
-            a, b, n_a, n_b = (batch.column(i) for i in range(4))
-            good = can_be_similar(n_a.to_numpy(), n_b.to_numpy(), _bitmaps(batch.column(4).to_pylist()), _bitmaps(batch.column(5).to_pylist()), percent)
-            yield record(["a", "b"], a.filter(pa.array(good)), b.filter(pa.array(good)))
+            a, b, *rest = batch.columns
+            good = []
+            for n_a, n_b, wide_a, wide_b in zip(*(c.to_pylist() for c in rest)):
+                overlap = min((n_a + n_b - differing(wide_a, wide_b)) // 2, n_a, n_b)
+                good.append((100 + percent) * overlap >= percent * (n_a + n_b))
+            yield record(["a", "b"], *(c.filter(pa.array(good, pa.bool_())) for c in (a, b)))
 
-    return pairs.select("a", "b", "n_a", "n_b", "bits_a", "bits_b").mapInArrow(sift, "a long, b long")
+    return pairs.select("a", "b", "n_a", "n_b", "wide_a", "wide_b").mapInArrow(sift, "a long, b long")
 
 
 def _similar(docs: DataFrame, sets: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the ``pairs`` (``a``, ``b``) of sets whose intersection is large enough, from the texts."""
-    pairs = stored(pairs.distinct())
+    pairs = stored(_possible(pairs.distinct(), sets, percent))
     asked = pairs.select(F.col("a").alias("ref")).union(pairs.select("b")).distinct()
     texts = broadcast_if_small(sets.select("ref", F.col("text").alias("hash")).join(asked, "ref", "left_semi").select("hash"))
 
@@ -288,12 +300,12 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     levels = shingle_levels(docs.select("bytes"), words)
     rows = stored(_signatures(docs, words, percent, levels))
     sets = stored(rows.where("n > 0").groupBy("ref").agg(
-        F.min("id").alias("id"), *(F.first(c).alias(c) for c in ("text", "n", "least", "rare", "bits"))))
+        F.min("id").alias("id"), *(F.first(c).alias(c) for c in ("text", "n", "least", "rare", "bits", "wide"))))
 
     least = sets.select("ref", F.posexplode("least").alias("which", "key"))
     heads = least.groupBy("which", "key").agg(F.min("ref").alias("b"))
     copies = least.join(heads, ["which", "key"]).where("ref != b").select(F.col("ref").alias("a"), "b")
-    links = _similar(docs, sets, _possible(copies.distinct(), sets, percent), words, percent)
+    links = _similar(docs, sets, copies, words, percent)
     # Most links of a large group join what other links join too: first a few for each set, then all between groups that are left.
     groups = _groups(sets, links)
     held = _shared(sets, groups, percent)
