@@ -206,7 +206,6 @@ def test_token_files_round_trip(spark, tmp_path):
     texts = [None, "", "a <|endoftext|> b", prose(1), "ß\n" * 50]
     token_files.write_tokens(table(spark, texts), path, definition, file_bytes=400)
     tokenizer, start = Tokenizer.from_file(definition), 0
-    tokenizer.encode_special_tokens = True
     for row, text in zip(token_files.read_tokens(spark, path).sort("doc_id").collect(), texts):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         assert (row.start, row.n_tokens, row.ids_crc32) == (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
@@ -217,6 +216,25 @@ def test_token_files_round_trip(spark, tmp_path):
         token_files.unpack(bytes(damaged))
 
 
+def test_token_blocks_keep_any_ids():
+    rng = np.random.default_rng(3)
+    for documents in ([], [rng.integers(0, 1 << 16, 9000)], [np.zeros(0, np.int64), np.full(5000, 65535), np.arange(300) % 7, np.array([4])]):
+        ids, found = token_files.unpack(b"\n".join(token_files.pack(np.arange(len(documents)), [d.astype(np.uint16) for d in documents])))
+        assert len(ids) == len(documents)
+        assert all(np.array_equal(a, b) for a, b in zip(found, documents))
+
+
+def test_parts_are_encoded_as_in_whole_texts():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    texts = ["", " \n\n x  ", "it's 12ab!?", "a<|endoftext|>b", "\u1c8a\u1c8a! \U00010d50 \u088f\u088f!! \u3000 \u00a0x", prose(5)] * 2
+    tokenizer = Tokenizer.from_str(definition)
+    encoder = token_files.PartEncoder(definition, max_parts=10)
+    for text in texts:
+        assert encoder.encode([text]) == [np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint16).tobytes()]
+    assert encoder.unlike
+
+
 def test_pipeline_stages(spark, odd, tmp_path):
     spark.createDataFrame([(1, prose(2)[:200])], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     odd.write.parquet(str(tmp_path / "documents.parquet"))
