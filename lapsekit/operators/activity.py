@@ -48,7 +48,7 @@ class Measure:
     ``day_share``: days with a positive count over active days (3 dp);
     ``distinct``: distinct elements of daily sets; ``days``: active days;
     ``weeks``: distinct Monday weeks; ``mean``: daily sum over daily count
-    (1 dp).
+    (1 dp); ``exact_mean``: the same unrounded.
     """
 
     name: str
@@ -69,6 +69,7 @@ MEASURES = {
     "platforms": Measure("platforms", "distinct", ("platform_set",)),
     "weeks_accessed": Measure("weeks_accessed", "weeks"),
     "avg_hour": Measure("avg_hour", "mean", ("hour_sum", "hour_count")),
+    "mean_hour": Measure("mean_hour", "exact_mean", ("hour_sum", "hour_count")),
 }
 
 
@@ -92,8 +93,9 @@ def _measure_column(m: Measure, w: Window) -> Column:
         return F.count("day").over(w).cast("long")
     if m.kind == "weeks":
         return F.size(F.collect_set(calendar_week("day")).over(w)).cast("long")
-    if m.kind == "mean":
-        return round_half_up(F.try_divide(F.sum(m.inputs[0]).over(w), F.sum(m.inputs[1]).over(w)), 1)
+    if m.kind in ("mean", "exact_mean"):
+        mean = F.try_divide(F.sum(m.inputs[0]).over(w), F.sum(m.inputs[1]).over(w))
+        return round_half_up(mean, 1) if m.kind == "mean" else mean
     raise ValueError(f"unknown measure kind {m.kind}")
 
 
