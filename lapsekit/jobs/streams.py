@@ -12,6 +12,9 @@ from lapsekit.config import SMALL_CATALOGUE, Settings
 from lapsekit.session import full_path, job_dir
 from lapsekit.sources.tables import read_thing_metadata, table_path
 from lapsekit.streaming import beacons as st
+from lapsekit.streaming import lapses
+
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _dirs(spark: SparkSession, job: str, tables_dir: str, work_dir: str | None, *params) -> tuple[str, str]:
@@ -62,3 +65,18 @@ def stream_invalid_id_counts(
     agg = st.id_quality_counts(_source(spark, tables_dir, files_per_batch))
     st.publish_updates(agg, out, ck)
     return st.latest_versions(spark, out, ["datepartition"], agg)
+
+
+def stream_lapse_alerts(
+    spark: SparkSession, tables_dir: str, settings: Settings = SMALL_CATALOGUE,
+    work_dir: str | None = None, files_per_batch: int | None = None,
+) -> DataFrame:
+    """Users who went a whole horizon without an event, each with the day they came back, if they did."""
+    horizon = settings.horizon_days
+    out, ck = _dirs(spark, "stream_lapse_alerts", tables_dir, work_dir, horizon)
+    own = spark.newSession()  # timers need this state store; the caller's session keeps its own
+    own.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    own.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    updates = lapses.lapse_updates(_source(own, tables_dir, files_per_batch), horizon)
+    st.publish_updates(updates, out, ck)
+    return lapses.lapse_alerts(st.latest_versions(spark, out, ["user_primaryid"], updates), horizon)

@@ -30,3 +30,11 @@ SELECT day, brand, plays, brand_rank, CASE WHEN brand_rank <= 3 THEN 1 END AS to
 """
 
 STREAM_INVALID_ID_COUNTS = INVALID_ID_COUNTS
+
+STREAM_LAPSE_ALERTS = f"""
+WITH {_CLEAN},
+days AS (SELECT user_primaryid, day, lead(day) OVER (PARTITION BY user_primaryid ORDER BY day) AS next_day
+         FROM (SELECT DISTINCT user_primaryid, day FROM clean))
+SELECT user_primaryid, day, day + 60, next_day FROM days
+WHERE coalesce(next_day, (SELECT max(day) FROM clean)) >= day + 60
+"""

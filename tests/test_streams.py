@@ -8,6 +8,7 @@ import pytest
 
 from lapsekit.jobs import streams as jobs
 from lapsekit.jobs import streams_sql as sql
+from lapsekit.streaming.lapses import join_spells
 from tests.helpers import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -15,6 +16,7 @@ CASES = [
     ("stream_user_day_activity", sql.STREAM_USER_DAY_ACTIVITY),
     ("stream_daily_brand_plays", sql.STREAM_DAILY_BRAND_PLAYS),
     ("stream_invalid_id_counts", sql.STREAM_INVALID_ID_COUNTS),
+    ("stream_lapse_alerts", sql.STREAM_LAPSE_ALERTS),
 ]
 
 
@@ -58,3 +60,13 @@ def test_late_rows_and_restart(spark, sf0001, tmp_path, name, reference):
     assert_same_rows(rows_of_spark(got), want)
     again = getattr(jobs, name)(spark, source, work_dir=work, files_per_batch=1)
     assert_same_rows(rows_of_spark(again), want)
+
+
+def test_spells_do_not_depend_on_the_order_of_arrival():
+    days = [5, 64, 65, 130, 190, 249, 400]
+    want = [5, 65, 130, 130, 190, 249, 400, 400]
+    for order in (days, days[::-1], days[::2] + days[1::2], days * 2):
+        spells = []
+        for day in order:
+            spells = join_spells(spells, [day], 60)
+        assert spells == join_spells([], order, 60) == want
