@@ -79,7 +79,7 @@ class Scanner:
         return mixed ^ (mixed >> np.uint32(16))
 
     def find(self, text: bytes | None) -> list[tuple[str, float, int, int]]:
-        """(licence, containment, first word, last word) of every notice, best first where notices overlap."""
+        """(licence, containment, first word, last word) of every notice; where some overlap, that which explains most of the text."""
         words = word_hashes(text)[0]
         found = [(1.0, 1, name, at, at + len(run) - 1) for name, run in self.short for at in run_starts(words, run).tolist()]
         hashes = shingles(words)
@@ -95,12 +95,13 @@ class Scanner:
         for k, at in near:
             first = max(at - self.widths[k] // 2, 0)
             hit = np.flatnonzero(np.isin(hashes[first:at + self.widths[k] * 3 // 2 + 1], self.sets[k]))
-            share = len(np.unique(hashes[first + hit])) / len(self.sets[k])
+            shared = len(np.unique(hashes[first + hit]))
+            share = shared / len(self.sets[k])
             if share >= self.containment:
                 begin, end = shortest_cover((first + hit).tolist(), hashes[first + hit].tolist())
-                found.append((share, len(self.sets[k]), self.names[k], begin, end + SHINGLE - 1))
+                found.append((share, shared, self.names[k], begin, end + SHINGLE - 1))
         kept = []
-        for share, _, name, a, b in sorted(found, key=lambda x: (-x[0], -x[1], x[4] - x[3], x[2:])):
+        for share, _, name, a, b in sorted(found, key=lambda x: (-x[1], -x[0], x[4] - x[3], x[2:])):
             if all(b < c or a > d for _, _, c, d in kept):
                 kept.append((name, share, a, b))
         return sorted(kept, key=lambda x: x[2])

@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -14,6 +15,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from lapsekit.llm import bpe, decontaminate, language, licenses, quality, repeats, simhash, token_files, topk, warc
+from lapsekit.llm.license_texts import BSD
 from lapsekit.llm.words import word_hashes
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars int, fp string, k string, score double"
@@ -187,6 +189,48 @@ def test_gnu_headers_are_told_apart(subject):
     assert [hit[0] for hit in scanner.find("\n".join(both).encode())] == ["GPL-2.0", "AGPL-3.0"]
 
 
+def test_every_notice_is_named_as_itself():
+    scanner = licenses.Scanner(licenses.TEMPLATES, 0.8)
+    for name, notice in licenses.TEMPLATES:
+        assert [hit[0] for hit in scanner.find((prose(3, 70) + "\n" + notice + "\n" + prose(4, 70)).encode())] == [name]
+
+
+@pytest.mark.parametrize("marks", [["1. ", "2. ", "3. "], ["* ", "* ", "* "]])
+@pytest.mark.parametrize("holder", ["the copyright holder", "Lapse Tools Incorporated"])
+def test_bsd_licenses_are_told_apart(marks, holder):
+    clauses = [mark + clause.replace("the copyright holder", holder) for mark, clause in zip(marks, BSD[1:])]
+    scanner = licenses.Scanner(licenses.TEMPLATES, 0.8)
+    for count, name in ((2, "BSD-2-Clause"), (3, "BSD-3-Clause")):
+        text = "\n".join([BSD[0], *clauses[:count], 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS "AS IS"'])
+        assert [hit[0] for hit in scanner.find(text.encode())] == [name]
+
+
+def test_notices_are_found_as_by_trying_all_windows():
+    def shingles(words):
+        return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+
+    def split(text):
+        return re.findall(r"[a-z0-9]+", text.lower())
+
+    scanner, rng = licenses.Scanner(licenses.TEMPLATES, 0.8), np.random.default_rng(1)
+    found = 0
+    for seed in range(60):
+        _, notice = licenses.TEMPLATES[seed % len(licenses.TEMPLATES)]
+        words = notice.split()
+        for at in rng.integers(0, len(words), seed % 4):
+            words[at] = "changed"  # a damaged notice, made up for the test
+        text = prose(seed, 40) + " " + " ".join(words) + " " + prose(seed + 99, 40)
+        all_words, near = split(text), set()
+        for name, template in licenses.TEMPLATES:
+            want, size = shingles(split(template)), len(split(template))
+            if any(len(want & shingles(all_words[i:i + size])) >= 0.8 * len(want) for i in range(len(all_words)) if want):
+                near.add(name)
+        names = {hit[0] for hit in scanner.find(text.encode())} - {"LicenseRef-All-Rights-Reserved"}
+        assert names <= near and bool(names) == bool(near)
+        found += bool(names)
+    assert 20 < found < 60
+
+
 def test_archives_round_trip(spark, tmp_path):
     trap = "WARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
     pages = [(1, "u", "x" * 1200), (2, "u", "x" * 1200), (3, None, trap * 3), (4, "a\nb", None), (5, "u", "é"), (6, "u", "é")]
