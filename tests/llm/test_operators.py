@@ -245,6 +245,13 @@ def test_archives_round_trip(spark, tmp_path):
         assert got[i] == (len(data), hashlib.sha1(data).hexdigest(), *(("revisit", 2) if i == 1 else ("response", None)))
 
 
+def test_archives_of_any_name_are_read(spark, tmp_path):
+    header = b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:7>\r\nContent-Length: 5\r\n\r\n"
+    (tmp_path / "crawl-2024.warc").write_bytes(header + b"\r\n\r\nx\r\n\r\n")
+    (tmp_path / "_SUCCESS").write_bytes(b"")
+    assert [(r.record_id, bytes(r.payload)) for r in warc.read_records(spark, str(tmp_path)).collect()] == [("<urn:page:7>", b"x")]
+
+
 def test_token_files_round_trip(spark, tmp_path):
     path, definition = str(tmp_path / "tokens"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = [None, "", "a <|endoftext|> b", prose(1), "ß\n" * 50]
