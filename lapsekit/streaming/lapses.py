@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
@@ -23,6 +23,9 @@ USER = "user_primaryid"
 ALERTS = f"{USER} string, last_days array<int>, return_days array<int>"
 DAY_MS = 86_400_000
 
+# Rows that a task gathers before it passes them on, a row per user.
+HELD_DAYS = 500_000
+
 
 def join_spells(spells: list[int], days: Iterable[int], horizon: int) -> list[int]:
     """Adds active days to spells, given as first day, last day, first day, ... in order."""
@@ -46,37 +49,49 @@ class LapseAlerts(StatefulProcessor):
         self.handle = handle
         self.state = handle.getValueState("spells", "days array<int>")
 
-    def _alerts(self, user: str, spells: list[int], lapsed: bool) -> pd.DataFrame:
+    def _alerts(self, user: str, spells: list[int], lapsed: bool) -> Row:
         last_days, return_days = spells[1::2], [*spells[2::2], None]
         known = len(last_days) if lapsed else len(last_days) - 1
-        return pd.DataFrame({USER: [user], "last_days": [last_days[:known]], "return_days": [return_days[:known]]})
+        return Row(**{USER: user, "last_days": last_days[:known], "return_days": return_days[:known]})
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        before = [int(d) for d in self.state.get()[0]] if self.state.exists() else []
-        spells = before
-        for frame in rows:
-            spells = join_spells(spells, map(int, frame["day"].unique()), self.horizon)
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        # Every question to the state store is a round trip, so a user's first days ask only once.
+        held = self.state.get()
+        before = list(held[0]) if held else []
+        spells = join_spells(before, {day for row in rows for day in row["days"]}, self.horizon)
         if spells == before:
             return
         self.state.update((spells,))
-        for timer in list(self.handle.listTimers()):
-            self.handle.deleteTimer(timer)
+        if before:
+            for timer in list(self.handle.listTimers()):
+                self.handle.deleteTimer(timer)
         due = (spells[-1] + self.horizon) * DAY_MS
         lapsed = timerValues.getCurrentWatermarkInMs() >= due
         if not lapsed:
             self.handle.registerTimer(due - 1)  # so that it expires when the clock reaches that day
         yield self._alerts(key[0], spells, lapsed)
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        yield self._alerts(key[0], [int(d) for d in self.state.get()[0]], True)
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        yield self._alerts(key[0], list(self.state.get()[0]), True)
 
     def close(self) -> None:
         pass
 
 
-def _distinct(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def days_by_user(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each user's distinct days as one row, or a few where a task meets very many of them."""
+    held: list[pd.DataFrame] = []
+
+    def packed() -> pd.DataFrame:
+        return pd.concat(held).drop_duplicates().groupby(USER, sort=False)["day"].agg(list).rename("days").reset_index()
+
     for frame in frames:
-        yield frame.drop_duplicates()
+        held.append(frame.drop_duplicates())
+        if sum(map(len, held)) >= HELD_DAYS:
+            yield packed()
+            held.clear()
+    if held:
+        yield packed()
 
 
 def lapse_updates(beacon: DataFrame, horizon: int) -> DataFrame:
@@ -87,9 +102,9 @@ def lapse_updates(beacon: DataFrame, horizon: int) -> DataFrame:
     """
     days = beacon.filter(valid_id(USER)).select(USER, F.unix_date(parse_day("datepartition")).alias("day")).filter("day IS NOT NULL")
     clocked = days.withColumn("at", F.timestamp_seconds(F.col("day").cast("long") * 86400)).withWatermark("at", "0 seconds")
-    # few rows are left of a busy user before the exchange
-    distinct = clocked.select(USER, "day").mapInPandas(_distinct, f"{USER} string, day int")
-    return distinct.groupBy(USER).transformWithStateInPandas(LapseAlerts(horizon), ALERTS, "Update", "EventTime")
+    # few rows are left of a user before the exchange, since the state takes them one by one
+    packed = clocked.select(USER, "day").mapInPandas(days_by_user, f"{USER} string, days array<int>")
+    return packed.groupBy(USER).transformWithState(LapseAlerts(horizon), ALERTS, "Update", "EventTime")
 
 
 def lapse_alerts(latest: DataFrame, horizon: int) -> DataFrame:

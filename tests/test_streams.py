@@ -4,11 +4,12 @@ several micro-batches, and a stop and restart midway."""
 import os
 
 import duckdb
+import pandas as pd
 import pytest
 
 from lapsekit.jobs import streams as jobs
 from lapsekit.jobs import streams_sql as sql
-from lapsekit.streaming.lapses import join_spells
+from lapsekit.streaming.lapses import days_by_user, join_spells
 from tests.helpers import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -70,3 +71,10 @@ def test_spells_do_not_depend_on_the_order_of_arrival():
         for day in order:
             spells = join_spells(spells, [day], 60)
         assert spells == join_spells([], order, 60) == want
+
+
+def test_a_users_days_travel_as_one_row():
+    frames = [pd.DataFrame({"user_primaryid": ["a", "b", "a", "a"], "day": days}) for days in ([1, 1, 2, 2], [2, 5, 9, 1])]
+    packed = pd.concat(days_by_user(iter(frames)))
+    assert {u: sorted(d) for u, d in zip(packed["user_primaryid"], packed["days"], strict=True)} == {"a": [1, 2, 9], "b": [1, 5]}
+    assert len(packed) == 2
