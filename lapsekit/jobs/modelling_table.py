@@ -53,22 +53,20 @@ def backfill_training_sets(
 ) -> DataFrame:
     """Rebuilds the modelling table for each past run date.
 
-    All dates share one stored (user, day) rollup, so the events are read once.
-    Each date is one job writing one ``as_of=`` partition of a Parquet table
-    with dynamic partition overwrite, so rerunning a date replaces only that
-    partition. The user
-    tables are one current snapshot, used as they are for every date.
+    All dates share one stored (user, day) rollup, so the events are read once,
+    and one pass over it. Each date is one ``as_of=`` partition of a Parquet
+    table with dynamic partition overwrite, so rerunning a date replaces only
+    that partition. The user tables are one current snapshot, used as they are
+    for every date.
     """
     dates = as_of_dates or BACKFILL_DATES
     inputs = Inputs.from_dir(spark, tables_dir)
     path = output_dir or job_dir(spark, "training_set_backfill", inputs.source, settings)
     rollup = stored_rollup(spark, inputs, settings, output_dir and f"{output_dir}_work")
     rollup.add_days(inputs, settings, max(dates) - dt.timedelta(days=1))
-    for as_of in dates:
-        table = plan.build_training_set(inputs, settings.with_as_of(as_of), rollup.before(as_of))
-        table = table.withColumn("as_of", F.lit(as_of.isoformat()))
-        (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("as_of").parquet(path))
+    table = plan.build_training_sets(inputs, settings, sorted(set(dates)), rollup.before(max(dates)))
+    (table.withColumn("as_of", F.col("as_of").cast("string")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(path))
     wanted = {d.isoformat() for d in dates}
     stored = spark.read.parquet(path).filter(F.col("as_of").isin(*sorted(wanted)))
     return stored.select(F.col("as_of").cast("date").alias("as_of"), *schemas.MODEL_TABLE.fieldNames())
