@@ -26,16 +26,13 @@ LABEL_COLUMNS = [USER, "access_date", "max_access", "days_last_access", "churn_s
                  "month_access_date", "days_first_access"]
 
 
-def _feature_rows(inputs: Inputs, s: Settings, daily: DataFrame, users: DataFrame | None) -> DataFrame:
-    rows = plan.user_day_table(plan.cohort_activity(inputs, s, daily, users), s)
+def _feature_rows(inputs: Inputs, s: Settings, daily: DataFrame, members: DataFrame) -> DataFrame:
+    rows = plan.user_day_table(plan.cohort_activity(inputs, s, daily, members), s)
     return plan.fill_undefined(rows, s).withColumnRenamed("day", "access_date").select(*plan.USER_DAY_COLUMNS)
 
 
-def _label_rows(inputs: Inputs, s: Settings, daily: DataFrame, users: DataFrame | None) -> DataFrame:
-    members = plan.cohort(inputs, s).select(USER, "date_first_login")
-    if users is not None:
-        members = members.join(users, USER, "left_semi")
-    out = label_rows(members.join(daily.select(USER, "day"), USER, "left"), s.as_of, s.horizon_days)
+def _label_rows(inputs: Inputs, s: Settings, daily: DataFrame, members: DataFrame) -> DataFrame:
+    out = label_rows(members.select(USER, "date_first_login").join(daily.select(USER, "day"), USER, "left"), s.as_of, s.horizon_days)
     return out.withColumnRenamed("day", "access_date").select(*LABEL_COLUMNS)
 
 
@@ -45,10 +42,10 @@ def stored_rollup(spark: SparkSession, inputs: Inputs, settings: Settings, work_
     return RollupTable(spark, os.path.join(work_dir, "rollup") if work_dir else shared)
 
 
-def _run(spark, tables_dir, settings, name, rows_fn, columns, start, end, work_dir) -> DataFrame:
+def _run(spark, tables_dir, settings, name, rows_fn, columns, start, end, work_dir, lookback=None) -> DataFrame:
     inputs = Inputs.from_dir(spark, tables_dir)
     table = UserTable(spark, work_dir or job_dir(spark, name, inputs.source, settings, start))
-    run_days(inputs, settings, table, stored_rollup(spark, inputs, settings, work_dir), rows_fn, start, end)
+    run_days(inputs, settings, table, stored_rollup(spark, inputs, settings, work_dir), rows_fn, start, end, lookback)
     return table.merged().select(*columns)
 
 
@@ -58,7 +55,7 @@ def incremental_user_day_features(
 ) -> DataFrame:
     """The user-day feature table after daily runs up to ``end`` (as_of end + 1)."""
     return _run(spark, tables_dir, settings, "incremental_user_day_features", _feature_rows,
-                plan.USER_DAY_COLUMNS, start, end, work_dir)
+                plan.USER_DAY_COLUMNS, start, end, work_dir, max(plan.FEATURE_WINDOWS))
 
 
 def upsert_inactivity_labels(

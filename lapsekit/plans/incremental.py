@@ -14,6 +14,9 @@ change when the run date moves on by day t:
 
 Every other user's rows are provably unchanged: their trailing windows only
 look back, their next access day has not moved, and past days are complete.
+Of the first two kinds of users, rows older than the horizon stay as they are
+too, unless the table tells each row of the user's latest day. So a run works
+on the days that the windows of the other rows reach.
 Batches are merged once there are many, so readers never face a long log.
 """
 
@@ -29,7 +32,7 @@ from pyspark.sql import functions as F
 
 from lapsekit.config import Settings
 from lapsekit.plans import features as plan
-from lapsekit.session import path_exists
+from lapsekit.session import broadcast_if_small, ensure_checkpoint_dir, path_exists
 from lapsekit.sources import Inputs
 
 USER = "user_primaryid"
@@ -38,7 +41,7 @@ ONE_DAY = dt.timedelta(days=1)
 # Batches in a generation before they are merged into the next.
 MERGE_AFTER = 30
 
-RowsFn = Callable[[Inputs, Settings, DataFrame, DataFrame | None], DataFrame]
+RowsFn = Callable[[Inputs, Settings, DataFrame, DataFrame], DataFrame]
 
 
 class BatchTable:
@@ -105,45 +108,80 @@ class RollupTable(BatchTable):
 
 
 class UserTable(BatchTable):
-    """A table whose rows are replaced a user at a time."""
+    """A table whose rows are replaced a user at a time, all of them or those since a day."""
 
     def replace(self, rows: DataFrame, users: DataFrame, day: dt.date) -> None:
-        """Replaces the rows of ``users``; those without rows get a tombstone."""
-        gone = users.select(USER).join(rows.select(USER).distinct(), USER, "left_anti").select(USER, F.lit(True).alias("_gone"))
-        self.write(rows.withColumn("_gone", F.lit(False)).unionByName(gone, allowMissingColumns=True), day)
+        """Replaces the rows of ``users`` from their day ``_since`` on; all, and any row without a day, where it is NULL.
+        Each user gets a mark that says so, with or without new rows."""
+        marks = users.select(USER, "_since", F.lit(True).alias("_mark"))
+        self.write(rows.withColumn("_mark", F.lit(False)).unionByName(marks, allowMissingColumns=True), day)
 
     def merged(self) -> DataFrame:
-        """Each user's rows from the latest run that touched the user."""
+        """The rows that no later run has replaced."""
         rows = self.batches()
-        latest = rows.groupBy(USER).agg(F.max("_day").alias("_day"))
-        return rows.join(latest, [USER, "_day"]).filter(~F.col("_gone"))
-
-
-def changed_users(inputs: Inputs, s: Settings, day: dt.date, daily: DataFrame) -> DataFrame:
-    """Users whose rows can change when as_of moves from ``day`` to the next day."""
-    before, after = s.with_as_of(day), s.with_as_of(day + ONE_DAY)
-    seen = daily.filter(F.col("day").isin(day, day - dt.timedelta(days=s.horizon_days))).select(USER)
-    old = plan.cohort(inputs, before).select(USER, F.col("first_brand_ranking_indicator").alias("_old"))
-    new = plan.cohort(inputs, after).select(USER, F.col("first_brand_ranking_indicator").alias("_new"))
-    moved = old.join(new, USER, "full").filter(~F.col("_old").eqNullSafe(F.col("_new"))).select(USER)
-    return seen.unionByName(moved).distinct()
-
-
-def run_days(inputs: Inputs, s: Settings, table: UserTable, rollup: RollupTable, rows_fn: RowsFn, start: dt.date, end: dt.date) -> None:
+        marks = rows.filter("_mark").groupBy(USER).agg(F.collect_list(F.struct("_day", "_since")).alias("_marks"))
+        replaced = F.exists("_marks", lambda m: (m["_day"] > F.col("_day")) & F.coalesce(F.col("access_date") >= m["_since"], F.lit(True)))
+        return rows.filter(~F.col("_mark")).join(marks, USER, "left").filter(~F.coalesce(replaced, F.lit(False))).drop("_marks")
+
+
+def changed_users(before: DataFrame, after: DataFrame, s: Settings, day: dt.date, daily: DataFrame, recent: bool = False) -> DataFrame:
+    """Users whose rows can change when as_of moves from ``day`` to the next
+    day, and the cohort from ``before`` to ``after``, with the day ``_since``
+    which they can; NULL if all can. It is always NULL unless ``recent``."""
+    since = day - dt.timedelta(days=s.horizon_days)
+    seen = daily.filter(F.col("day").isin(day, since)).select(USER, F.lit(not recent).alias("_all"))
+    old = before.select(USER, F.col("first_brand_ranking_indicator").alias("_old"))
+    new = after.select(USER, F.col("first_brand_ranking_indicator").alias("_new"))
+    moved = old.join(new, USER, "full").filter(~F.col("_old").eqNullSafe(F.col("_new"))).select(USER, F.lit(True).alias("_all"))
+    return seen.unionByName(moved).groupBy(USER).agg(F.when(~F.bool_or("_all"), F.lit(since)).alias("_since"))
+
+
+def needed_days(daily: DataFrame, users: DataFrame, first: dt.date) -> DataFrame:
+    """The rollup of ``users`` as far as their changed rows need it: every day
+    for those who change altogether, else the days from ``first`` on and the
+    last one before, without its activity, since the next row counts the days since then."""
+    late, early = daily.filter(F.col("day") >= F.lit(first)), daily.filter(F.col("day") < F.lit(first))
+    last = early.select(USER, "day").join(users.filter("_since IS NOT NULL"), USER, "left_semi").groupBy(USER).agg(F.max("day").alias("day"))
+    whole = early.join(users.filter("_since IS NULL"), USER, "left_semi")
+    return late.join(users, USER, "left_semi").unionByName(whole).unionByName(last, allowMissingColumns=True)
+
+
+def run_days(
+    inputs: Inputs, s: Settings, table: UserTable, rollup: RollupTable, rows_fn: RowsFn, start: dt.date, end: dt.date,
+    lookback: int | None = None,
+) -> None:
     """Builds the table as of ``start`` (all users), then runs each day from
-    ``start`` to ``end``; days already completed are skipped."""
+    ``start`` to ``end``; days already completed are skipped. Rows that need no
+    more than ``lookback`` earlier days, and nothing of later ones but the next,
+    are only replaced where they can change; without it, all rows of a user are."""
     done = table.completed()
+    cohorts: dict[dt.date, DataFrame] = {}
+
+    def cohort(as_of: dt.date) -> DataFrame:
+        """Stored, since two runs and all steps of each need it."""
+        if as_of not in cohorts:
+            ensure_checkpoint_dir(table.spark)
+            cohorts[as_of] = plan.cohort(inputs, s.with_as_of(as_of)).checkpoint()
+        return cohorts[as_of]
+
     if (start - ONE_DAY).isoformat() not in done:
         base = s.with_as_of(start)
         rollup.add_days(inputs, s, start - ONE_DAY)
-        table.replace(rows_fn(inputs, base, rollup.before(start), None), plan.cohort(inputs, base), start - ONE_DAY)
+        nobody = inputs.user_firsts.select(USER, F.lit(None).cast("date").alias("_since")).limit(0)
+        table.replace(rows_fn(inputs, base, rollup.before(start), cohort(start)), nobody, start - ONE_DAY)
     day = start
     while day <= end:
         if day.isoformat() not in done:
             rollup.add_days(inputs, s, day)
             daily = rollup.before(day + ONE_DAY)
-            users = changed_users(inputs, s, day, daily).persist()
-            rows = rows_fn(inputs, s.with_as_of(day + ONE_DAY), daily.join(users, USER, "left_semi"), users)
+            users = broadcast_if_small(changed_users(cohort(day), cohort(day + ONE_DAY), s, day, daily, lookback is not None))
+            if lookback is None:
+                daily = daily.join(users, USER, "left_semi")
+            else:
+                daily = needed_days(daily, users, day - dt.timedelta(days=s.horizon_days + lookback))
+            rows = rows_fn(inputs, s.with_as_of(day + ONE_DAY), daily, cohort(day + ONE_DAY).join(users, USER, "left_semi"))
+            if lookback is not None:
+                changed = F.coalesce(F.col("access_date") >= F.col("_since"), F.lit(True))
+                rows = rows.join(users, USER).filter(changed).drop("_since")
             table.replace(rows, users, day)
-            users.unpersist()
         day += ONE_DAY

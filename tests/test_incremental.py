@@ -41,3 +41,14 @@ def test_a_daily_run_reads_one_event_day(spark, sf0001, tmp_path, monkeypatch):
     want = plain(inputs, SMALL_CATALOGUE.with_as_of(dt.date(2024, 5, 22))).select("user_primaryid", "day", "plays", "top_plays", "hour_sum")
     got = rollup.before(dt.date(2024, 5, 22)).select(*want.columns)
     assert_same_rows(rows_of_spark(got), rows_of_spark(want))
+
+
+def test_a_daily_run_leaves_old_rows_alone(spark, sf0001, tmp_path):
+    day = dt.date(2024, 5, 31)
+    jobs.incremental_user_day_features(spark, sf0001, start=day, work_dir=str(tmp_path))
+    table = incremental.UserTable(spark, str(tmp_path))
+    new = table.batches().filter(f"_day = '{day}'")
+    whole = new.filter("_mark AND _since IS NULL").select("user_primaryid")
+    rows = new.filter("NOT _mark").join(whole, "user_primaryid", "left_anti")
+    assert rows.count() > 0
+    assert rows.filter(f"access_date < DATE'{day}' - INTERVAL 60 DAYS").count() == 0
