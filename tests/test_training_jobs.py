@@ -136,3 +136,11 @@ def test_enn_keeps_only_agreeing_rows(spark, sf001):
     kept = {tuple(float(v) for v in r[:31]) + (r[31],) for r in jobs.edited_nearest_neighbours(spark, sf001).collect()}
     for key, keep in kept_ref.items():
         assert (key in kept) == keep
+
+
+def test_neighbour_search_groups_equal_rows_once(spark, sf0001, monkeypatch):
+    given = []
+    plain = jobs.neighbors.exact_knn
+    monkeypatch.setattr(jobs.neighbors, "exact_knn", lambda points, *args: given.append(points) or plain(points, *args))
+    jobs.knn_join(spark, sf0001)
+    assert "Aggregate" not in given[0]._jdf.queryExecution().optimizedPlan().toString()
