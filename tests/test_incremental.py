@@ -52,3 +52,11 @@ def test_a_daily_run_leaves_old_rows_alone(spark, sf0001, tmp_path):
     rows = new.filter("NOT _mark").join(whole, "user_primaryid", "left_anti")
     assert rows.count() > 0
     assert rows.filter(f"access_date < DATE'{day}' - INTERVAL 60 DAYS").count() == 0
+
+
+def test_daily_runs_share_each_dates_cohort(spark, sf0001, tmp_path, monkeypatch):
+    dates = []
+    plain = incremental.plan.cohort
+    monkeypatch.setattr(incremental.plan, "cohort", lambda i, s: dates.append(s.as_of) or plain(i, s))
+    jobs.upsert_inactivity_labels(spark, sf0001, start=dt.date(2024, 5, 30), work_dir=str(tmp_path))
+    assert dates == [dt.date(2024, 5, 30), dt.date(2024, 5, 31), dt.date(2024, 6, 1)]
