@@ -32,6 +32,15 @@ def test_valid_ids(spark):
     assert [r[0] for r in df.select(valid_id("u")).collect()] == [False, False, False, False, False, True, True, True]
 
 
+def test_event_columns_are_cheap_and_read_odd_texts(spark):
+    # Made-up ids and times: outer white space, a control character, a no-break space; times with and without 'T'.
+    rows = [(" u1", "2024-01-01T23:10:05.123+05:00"), ("\x01", "2024-01-01 07:30:00"), ("\u00a0", "2024-01-01T00:00:00"), ("\r\n\x0b\f ", None)]
+    got = spark.createDataFrame(rows, "u string, t string").select(valid_id("u"), event_hour("t"))
+    assert [tuple(r) for r in got.collect()] == [(True, 23), (True, 7), (True, 0), (False, None)]
+    # A mapping of single characters takes longer than all else that is read from an event.
+    assert "translate(" not in got._jdf.queryExecution().analyzed().toString()
+
+
 def test_day_sample_order(spark):
     days = spark.createDataFrame([(dt.date(2024, 1, d),) for d in range(1, 6)], "day date")
     got = [r.day for r in sample_days_by_hash(days, 2).orderBy("crc_rank").collect()]
